@@ -34,5 +34,5 @@ def with_ordinal(df: DataFrame, order: list, name: str = "ordinal") -> DataFrame
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     out = saved.join(F.broadcast(offsets), part == F.col("_part"))
-    position = F.col("_before") + F.bitwise_and(F.col("_rid"), F.lit(_LOW_BITS)) + 1
+    position = F.col("_before") + F.col("_rid").bitwiseAND(F.lit(_LOW_BITS)) + 1
     return out.withColumn(name, position.cast("bigint")).drop("_rid", "_part", "_before")
