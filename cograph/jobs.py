@@ -367,3 +367,64 @@ def distance_histogram(spark, tables_dir):
 
 def approx_distance_quantiles(spark, tables_dir):
     return P.approx_distance_quantiles(_t(spark, tables_dir, "edges"), START)
+
+
+# --- streams -------------------------------------------------------------
+# Each stream job reads its table as a stream of files, processes all that is
+# available, stops, and returns the table it maintains.
+
+def _stream(spark, tables_dir, name):
+    from cograph.streaming.batches import stream_source_path
+    schema = _t(spark, tables_dir, name).schema
+    path = stream_source_path(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+
+
+def rating_lines_stream_scan(spark, tables_dir):
+    """Rating lines ingested as a stream into a ratings table and quarantine."""
+    from cograph.streaming import ingest
+    out = scratch_path(spark, "rating-lines-stream")
+    ingest.ingest_rating_lines(_stream(spark, tables_dir, "rating_lines"), out)
+    return ingest.ingested_table(spark, out, ingest.RATING_COLUMNS,
+                                 "path string, offset bigint, user_id string, movie_id string, rating int")
+
+
+def edge_lines_stream_scan(spark, tables_dir):
+    """Edge lines ingested as a stream into an edge table and quarantine."""
+    from cograph.streaming import ingest
+    out = scratch_path(spark, "edge-lines-stream")
+    ingest.ingest_edge_lines(_stream(spark, tables_dir, "edge_lines"), out)
+    return ingest.ingested_table(spark, out, ingest.EDGE_COLUMNS,
+                                 "path string, offset bigint, src string, dst string, weight int")
+
+
+def ratings_stream_histories(spark, tables_dir):
+    """User histories upserted per batch of the rating log read as a stream."""
+    from cograph.streaming import ratings as SR
+    out = scratch_path(spark, "stream-histories")
+    SR.maintain_histories(_stream(spark, tables_dir, "ratings"), out)
+    return SR.current_histories(spark, out)
+
+
+def ratings_stream_corating_support(spark, tables_dir):
+    """Pair co-rating counts updated per batch of the rating log read as a stream."""
+    from cograph.streaming import ratings as SR
+    out = scratch_path(spark, "stream-support")
+    SR.maintain_corating_support(_stream(spark, tables_dir, "ratings"), out)
+    return SR.current_corating_support(spark, out)
+
+
+def daily_rating_counts_stream(spark, tables_dir):
+    """On-time and late rating counts per day from the rating log read as a stream."""
+    from cograph.streaming import ratings as SR
+    out = scratch_path(spark, "stream-daily")
+    SR.maintain_daily_counts(_stream(spark, tables_dir, "ratings"), out)
+    return SR.current_daily_counts(spark, out)
+
+
+def edge_stream_shortest_distances(spark, tables_dir):
+    """Shortest distances from N0 kept current as the edge list streams in."""
+    from cograph.streaming import edges as SE
+    out = scratch_path(spark, "stream-distances")
+    SE.maintain_distances(_stream(spark, tables_dir, "edges"), out, START)
+    return SE.current_distances(spark, out)

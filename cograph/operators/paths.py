@@ -130,8 +130,10 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     if check_cycles:
         stats = wedges.agg(F.sum(F.when(F.col("w") < 0, F.col("w"))).alias("neg")).first()
         bound = int(stats["neg"] or 0)
-    state = save_table(seeds.select("node", *fields, F.lit(0).alias("_round")), f"{root}/r0")
-    seed_stats = state.agg(F.count(F.lit(1)).alias("n"), F.min("dist").alias("low")).first()
+    # Seeds marked inactive already hold settled values: they are state, not frontier.
+    first = F.when(F.col("_active"), F.lit(0)).otherwise(F.lit(-1)) if "_active" in seeds.columns else F.lit(0)
+    state = save_table(seeds.select("node", *fields, first.alias("_round")), f"{root}/r0")
+    seed_stats = state.agg(F.count(F.when(F.col("_round") == 0, 1)).alias("n"), F.min("dist").alias("low")).first()
     frontier_rows = seed_stats["n"]
     if bound is not None:
         bound += min(int(seed_stats["low"] or 0), 0)
@@ -202,6 +204,19 @@ def relax_from(edges: DataFrame, seeds: DataFrame, *, repeat_check: bool = True,
     return state.select("node", "dist", "hops", "path")
 
 
+def update_distances(edges: DataFrame, known: DataFrame, label: str = "update") -> DataFrame:
+    """Carry known distances ``(node, dist, _active)`` to the new optimum.
+
+    Used when edges are added: current distances are upper bounds that real
+    walks attain, so relaxing from the vertices marked ``_active`` (sources
+    of new edges) reaches the new least distances.  Returns the reached
+    ``(node, dist)``; fails on a reachable negative cycle.
+    """
+    state, cycle = _relax(edges.sparkSession, least_weight_edges(edges), known, _DistMode(), label=label)
+    _require_no_cycle(cycle, "the start")
+    return state.select("node", "dist")
+
+
 def reached_distances(edges: DataFrame, start: str = START) -> DataFrame:
     """(node, dist) of every vertex reachable from ``start``; fails on a negative cycle."""
     spark = edges.sparkSession

@@ -22,6 +22,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return before the newline stays part of the line.
     """
     files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), "value")
+    return split_file_lines(files)
+
+
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """``(path, value)`` rows holding whole files to ``(path, offset, line)`` rows."""
     exploded = files.select(
         "path",
         F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
