@@ -214,3 +214,90 @@ WITH t AS (
   FROM edge_lines)
 SELECT token, count(*) AS n FROM (SELECT unnest(toks) AS token FROM t) GROUP BY token
 """
+
+# Shared prefix of the graph oracles: counted edges of a view ``edges``.
+_COUNTED = "WITH e AS (SELECT src, dst, weight FROM edges WHERE dst IS NOT NULL AND weight IS NOT NULL)"
+
+# Oracle for the seeded edges.
+SEEDED_EDGES_SQL = _COUNTED + """
+SELECT src, CASE WHEN src = 'N0' THEN CAST(0 AS BIGINT) END AS dist, dst, weight FROM e
+"""
+
+# Oracle for the edge endpoints.
+EDGE_ENDPOINTS_SQL = _COUNTED + """
+SELECT 'src' AS side, src AS node, CASE WHEN src = 'N0' THEN CAST(0 AS BIGINT) END AS dist FROM e
+UNION ALL
+SELECT 'dst', dst, CASE WHEN src = 'N0' THEN CAST(0 AS BIGINT) END FROM e
+"""
+
+# Oracle for the endpoint union.
+ENDPOINT_UNION_SQL = _COUNTED + """
+SELECT * FROM (SELECT DISTINCT dst AS node, CASE WHEN src = 'N0' THEN CAST(0 AS BIGINT) END AS dist FROM e)
+UNION ALL
+SELECT * FROM (SELECT DISTINCT src AS node, CASE WHEN src = 'N0' THEN CAST(0 AS BIGINT) END AS dist FROM e)
+"""
+
+# Oracle for the initial distances.
+INITIAL_DISTANCES_SQL = _COUNTED + """
+SELECT node, CASE WHEN node = 'N0' THEN CAST(0 AS BIGINT) END AS dist
+FROM (SELECT src AS node FROM e UNION SELECT dst FROM e)
+"""
+
+# Oracle for the adjacency lists.
+ADJACENCY_LISTS_SQL = _COUNTED + """
+SELECT src AS node, list({'dst': dst, 'weight': weight} ORDER BY dst, weight) AS adj, count(*) AS n_out
+FROM e GROUP BY src
+"""
+
+# Oracle for the vertex-adjacency join.
+VERTEX_ADJACENCY_JOIN_SQL = _COUNTED + """,
+v AS (SELECT src AS node FROM e UNION SELECT dst FROM e),
+a AS (SELECT src AS node, list({'dst': dst, 'weight': weight} ORDER BY dst, weight) AS adj FROM e GROUP BY 1)
+SELECT v.node, CASE WHEN v.node = 'N0' THEN CAST(0 AS BIGINT) END AS dist, a.adj
+FROM v LEFT JOIN a ON a.node = v.node
+"""
+
+# Oracle for the distance order of the initial state.
+SORT_BY_DISTANCE_SQL = _COUNTED + """,
+v AS (SELECT node, CASE WHEN node = 'N0' THEN CAST(0 AS BIGINT) END AS dist
+      FROM (SELECT src AS node FROM e UNION SELECT dst FROM e))
+SELECT node, dist, row_number() OVER (ORDER BY dist ASC NULLS LAST, node) AS ordinal FROM v
+"""
+
+# Oracle for the least-weight edges.
+MIN_WEIGHT_EDGES_SQL = _COUNTED + """
+SELECT src, dst, min(weight) AS weight, count(*) AS n_rows FROM e GROUP BY src, dst
+"""
+
+# Oracle for the sink vertices.
+SINK_VERTICES_SQL = _COUNTED + """
+SELECT dst AS node, count(*) AS in_rows FROM e WHERE dst NOT IN (SELECT src FROM e) GROUP BY dst
+"""
+
+# Oracle for the edge validation labels.
+EDGES_VALIDATE_SQL = """
+SELECT src, dst, weight,
+  CASE WHEN dst IS NULL THEN 'dst_missing' WHEN weight IS NULL THEN 'weight_missing'
+       WHEN NOT regexp_full_match(src, 'N[0-9]+') OR NOT regexp_full_match(dst, 'N[0-9]+') THEN 'id_form' END AS problem
+FROM edges
+"""
+
+# Oracle for the raw-line tokens, over a view ``edge_lines``.
+EDGE_TOKENS_SQL = """
+WITH t AS (
+  SELECT path, "offset",
+         CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ',+$', '') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS toks
+  FROM edge_lines)
+SELECT path, "offset", CAST(i - 1 AS INTEGER) AS position, toks[i] AS token
+FROM t, range(1, len(toks) + 1) r(i)
+"""
+
+# Oracle for the vertex-like tokens, over a view ``edge_lines``.
+PREFIXED_VERTICES_SQL = """
+WITH t AS (
+  SELECT CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ',+$', '') = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS toks
+  FROM edge_lines)
+SELECT DISTINCT token FROM (SELECT unnest(toks) AS token FROM t) WHERE starts_with(token, 'N')
+"""

@@ -356,3 +356,26 @@ def approx_distance_quantiles(edges: DataFrame, start: str = START,
     return approx.select(F.posexplode("v").alias("i", "dist")).select(
         F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("i") + 1).alias("q"),
         F.col("dist").cast("bigint"))
+
+
+# Oracle for reachability from N0, over a view ``edges``.
+REACHABLE_VERTICES_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM edges WHERE dst IS NOT NULL AND weight IS NOT NULL),
+r(node) AS (
+  SELECT node FROM (SELECT src AS node FROM e UNION SELECT dst FROM e) WHERE node = 'N0'
+  UNION
+  SELECT e.dst FROM r JOIN e ON e.src = r.node)
+SELECT node FROM r
+"""
+
+# Oracle for the vertices N0 does not reach, over a view ``edges``.
+UNREACHABLE_VERTICES_SQL = """
+WITH RECURSIVE e AS (SELECT src, dst FROM edges WHERE dst IS NOT NULL AND weight IS NOT NULL),
+r(node) AS (
+  SELECT node FROM (SELECT src AS node FROM e UNION SELECT dst FROM e) WHERE node = 'N0'
+  UNION
+  SELECT e.dst FROM r JOIN e ON e.src = r.node),
+v AS (SELECT src AS node FROM e UNION SELECT dst FROM e)
+SELECT v.node, (SELECT count(*) FROM e WHERE e.dst = v.node) AS in_rows
+FROM v WHERE v.node NOT IN (SELECT node FROM r)
+"""

@@ -55,7 +55,7 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     return _three_field_line(lines, ",", "src", "dst", "weight")
 
 
-_HISTORY = r"\A([^\t]*)\t\[(.*)\]\z"
+_HISTORY = r"(?s)\A([^\t]*)\t\[(.*)\]\z"
 _HISTORY_ENTRY = r"\A[^,]*,[+-]?[0-9]+\z"
 
 
@@ -95,7 +95,7 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-_STATE = r"\A([^,]*),([0-9]+)\.([^|]*)\|(.*);\z"
+_STATE = r"(?s)\A([^,]*),([0-9]+)\.([^|]*)\|(.*);\z"
 _ROUTE = r"\A([^-]+(-[^-]+)*)?\z"
 _ADJ_ENTRY = r"\(([^,]*),([+-]?[0-9]+)\)"
 _ADJ = r"\A(" + _ADJ_ENTRY + r"(, " + _ADJ_ENTRY + r")*)?\z"
@@ -144,3 +144,32 @@ def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
     """Malformed lines with their position and the reason."""
     return parsed.where(F.col("reason").isNotNull()).select("path", "offset", "line", "reason")
+
+
+# Oracle for the rating-line scan, over a view ``rating_lines``.
+RATINGS_SCAN_SQL = """
+WITH p AS (SELECT path, "offset", string_split(line, '::') AS f FROM rating_lines)
+SELECT path, "offset", f[1] AS user_id, f[2] AS movie_id, CAST(f[3] AS INTEGER) AS rating
+FROM p WHERE len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+"""
+
+# Oracle for the edge-line scan, over a view ``edge_lines``.
+EDGES_SCAN_SQL = """
+WITH p AS (SELECT path, "offset", string_split(line, ',') AS f FROM edge_lines)
+SELECT path, "offset", f[1] AS src, f[2] AS dst, CAST(f[3] AS INTEGER) AS weight
+FROM p WHERE len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
+"""
+
+# Oracle for the history-line scan, over a view ``history_lines``.
+HISTORIES_SCAN_SQL = r"""
+WITH h AS (
+  SELECT path, "offset", regexp_extract(line, '(?s)^([^\t]*)\t\[(.*)\]$', 1) AS user_id,
+         string_split(regexp_extract(line, '(?s)^([^\t]*)\t\[(.*)\]$', 2), ', ') AS entries
+  FROM history_lines WHERE regexp_full_match(line, '(?s)[^\t]*\t\[.*\]'))
+SELECT path, "offset", user_id,
+       list_transform(entries, lambda e: {'movie_id': regexp_extract(e, '^([^,]*),', 1),
+                                     'rating': TRY_CAST(regexp_extract(e, ',([^,]*)$', 1) AS INTEGER)}) AS history
+FROM h
+WHERE list_bool_and(list_transform(entries, lambda e: regexp_full_match(e, '[^,]*,[+-]?[0-9]+')
+                                        AND TRY_CAST(regexp_extract(e, ',([^,]*)$', 1) AS INTEGER) IS NOT NULL))
+"""

@@ -147,3 +147,12 @@ def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = read_batches(spark, f"{out_dir}/counts", "day date, n_on_time bigint, n_late bigint")
     return counts.groupBy("day").agg(F.sum("n_on_time").cast("bigint").alias("n_on_time"),
                                      F.sum("n_late").cast("bigint").alias("n_late"))
+
+
+# Oracle for the daily counts, over a view ``ratings``.
+DAILY_RATING_COUNTS_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(rated_at) / 86400000000) AS INTEGER) AS DATE) AS day,
+       sum(CASE WHEN epoch_us(ingested_at) - epoch_us(rated_at) > 172800000000 THEN 0 ELSE 1 END) AS n_on_time,
+       sum(CASE WHEN epoch_us(ingested_at) - epoch_us(rated_at) > 172800000000 THEN 1 ELSE 0 END) AS n_late
+FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1
+"""
