@@ -35,7 +35,7 @@ def java_split(line: Column, sep: str) -> Column:
     An empty line gives one empty token; a line of separators only gives none.
     ``sep`` is a literal separator (no regex metacharacters).
     """
-    stripped = F.regexp_replace(line, f"({sep})+$", "")
+    stripped = F.regexp_replace(line, f"({sep})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
