@@ -42,14 +42,17 @@ def user_self_pairs(rows: DataFrame, values: list[str],
     slots = F.least(n, F.greatest(F.lit(1), F.ceil(n * n / F.lit(2.0 * pairs_per_task)))).cast("int")
     load = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).select(key, slots.alias("_k"))
     sized = rows.join(load, key)
+    # Both sides are hash-distributed on (user, slot), the join key: the pair
+    # work spreads over all partitions whatever join the planner picks and
+    # however few splits the input had.
     left = sized.select(
         key, F.pmod(F.xxhash64(*[F.col(v) for v in values]), F.col("_k").cast("long")).cast("int").alias("_slot"),
         *[F.col(v).alias(f"a_{v}") for v in values],
-    )
+    ).repartition(key, "_slot")
     right = sized.select(
         key, F.explode(F.sequence(F.lit(0), F.col("_k") - 1)).alias("_slot"),
         *[F.col(v).alias(f"b_{v}") for v in values],
-    )
+    ).repartition(key, "_slot")
     joined = left.join(right, [key, "_slot"])
     if condition is not None:
         a = {v: F.col(f"a_{v}") for v in values}
