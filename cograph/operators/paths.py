@@ -32,15 +32,17 @@ reachable negative cycle.  A round limit of the vertex count backs this up.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cograph.operators.graph import START, in_row_counts, vertices
-from cograph.session import remove_own_path, save_table, scratch_path
+from cograph.session import remove_own_path, scratch_path
 from cograph.sources.tables import counted_edges
 
 # Frontier size up to which it is broadcast to the edge partitions.
 BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
+# Round from which the vertex count is fetched for the round-limit backstop.
+_BACKSTOP_FROM = 64
 
 
 class NegativeCycleError(RuntimeError):
@@ -54,8 +56,14 @@ def least_weight_edges(edges: DataFrame) -> DataFrame:
 
 
 def _seed(edges: DataFrame, starts: list[str], **values) -> DataFrame:
-    """One state row per start that is a vertex of ``edges``."""
-    present = vertices(edges).where(F.col("node").isin(starts))
+    """One state row per start that is a vertex of ``edges``.
+
+    Only rows touching a start are read (the filter reaches the scan), not
+    the whole vertex set.
+    """
+    touching = counted_edges(edges).where(F.col("src").isin(starts) | F.col("dst").isin(starts))
+    present = (touching.select(F.explode(F.array("src", "dst")).alias("node"))
+               .where(F.col("node").isin(starts)).distinct())
     return present.select("node", *[v.alias(k) for k, v in values.items()])
 
 
@@ -117,7 +125,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     """Run relaxation rounds from ``seeds``; return (state, negative_cycle_found).
 
     ``wedges`` is ``(src, dst, w)``.  The returned state has ``node``, the
-    mode's fields and ``_round`` (the round of the last improvement), and
+    mode's fields and ``_fresh`` (improved in the last round), and
     holds every vertex the rounds reached.  With ``check_cycles`` the loop
     stops as soon as a reachable negative cycle is proven.  ``repeat_check``
     treats an improving path that repeats a vertex as such a proof; it only
@@ -130,19 +138,35 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     if check_cycles:
         stats = wedges.agg(F.sum(F.when(F.col("w") < 0, F.col("w"))).alias("neg")).first()
         bound = int(stats["neg"] or 0)
+
+    def write_round(df: DataFrame, k: int) -> tuple[DataFrame, dict]:
+        """Write round ``k``'s state; its frontier statistics come from the same job.
+
+        Rounds differ only in the files they read and write, never in
+        literals, so each round reuses the previous round's generated code.
+        """
+        fresh = F.col("_fresh")
+        probe = [F.count(F.when(fresh, 1)).alias("n"), F.min(F.when(fresh, F.col("dist"))).alias("low"),
+                 F.min("dist").alias("lowest")]
+        if "path" in fields:
+            repeats = fresh & (F.size(F.array_distinct("path")) < F.size("path"))
+            probe.append(F.max(F.when(repeats, 1)).alias("rep"))
+        obs = Observation(f"{label}-round-{k}")
+        df.observe(obs, *probe).write.mode("errorifexists").parquet(f"{root}/r{k}")
+        return spark.read.parquet(f"{root}/r{k}"), obs.get
+
     # Seeds marked inactive already hold settled values: they are state, not frontier.
-    first = F.when(F.col("_active"), F.lit(0)).otherwise(F.lit(-1)) if "_active" in seeds.columns else F.lit(0)
-    state = save_table(seeds.select("node", *fields, first.alias("_round")), f"{root}/r0")
-    seed_stats = state.agg(F.count(F.when(F.col("_round") == 0, 1)).alias("n"), F.min("dist").alias("low")).first()
+    first = F.col("_active") if "_active" in seeds.columns else F.lit(True)
+    state, seed_stats = write_round(seeds.select("node", *fields, first.alias("_fresh")), 0)
     frontier_rows = seed_stats["n"]
     if bound is not None:
-        bound += min(int(seed_stats["low"] or 0), 0)
+        bound += min(int(seed_stats["lowest"] or 0), 0)
     rounds = 0
     cycle = False
     written = [f"{root}/r0"]
     while frontier_rows > 0 and (max_rounds is None or rounds < max_rounds):
         rounds += 1
-        frontier = state.where(F.col("_round") == rounds - 1).select(F.col("node").alias("src"), *fields)
+        frontier = state.where(F.col("_fresh")).select(F.col("node").alias("src"), *fields)
         if frontier_rows * mode.row_bytes(rounds) <= BROADCAST_FRONTIER_BYTES:
             frontier = F.broadcast(frontier)
         cand = frontier.join(wedges, "src").select(F.col("dst").alias("node"), *mode.extend())
@@ -152,33 +176,31 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
         else:
             best = cand.groupBy("node").agg(F.min(mode.order()).alias("_c"))
             new_value = {f: F.col("_c")[f] for f in fields}
-        old = state.select("node", *[F.col(f).alias("_old_" + f) for f in fields], "_round")
+        old = state.select("node", *[F.col(f).alias("_old_" + f) for f in fields])
         merged = old.join(best, "node", "full_outer")
         old_order = mode.order("_old_")
         better = F.col("_c").isNotNull() & (F.col("_old_dist").isNull() | (F.col("_c") < old_order))
         nxt = merged.select(
             "node",
             *[F.when(better, new_value[f]).otherwise(F.col("_old_" + f)).alias(f) for f in fields],
-            F.when(better, F.lit(rounds)).otherwise(F.col("_round")).alias("_round"),
+            better.alias("_fresh"),
         )
-        path = f"{root}/r{rounds}"
-        state = save_table(nxt, path)
-        written.append(path)
+        state, stats = write_round(nxt, rounds)
+        written.append(f"{root}/r{rounds}")
         if len(written) > 2:
             remove_own_path(spark, written.pop(0))
-        probe = [F.count(F.lit(1)).alias("n"), F.min("dist").alias("low")]
-        if "path" in fields:
-            probe.append(F.max(F.when(F.size(F.array_distinct("path")) < F.size("path"), 1)).alias("rep"))
-        stats = state.where(F.col("_round") == rounds).agg(*probe).first()
         frontier_rows = stats["n"]
         if check_cycles and frontier_rows > 0:
-            repeated = repeat_check and "path" in fields and stats["rep"] == 1
+            repeated = repeat_check and "path" in fields and stats.get("rep") == 1
             if (stats["low"] is not None and stats["low"] < bound) or repeated:
                 cycle = True
                 break
-            if n_vertices is None:
+            # Backstop: without a negative cycle no improvement needs as many
+            # rounds as there are vertices.  Counted only once the rounds
+            # could come near that.
+            if rounds >= _BACKSTOP_FROM and n_vertices is None:
                 n_vertices = vertices(wedges.select("src", "dst", F.col("w").alias("weight"))).count()
-            if rounds >= n_vertices:
+            if n_vertices is not None and rounds >= n_vertices:
                 cycle = True
                 break
     wedges.unpersist()
@@ -309,19 +331,24 @@ def hop_distances(edges: DataFrame, start: str = START) -> DataFrame:
     links = (counted_edges(edges).select("src", "dst").distinct()
              .persist(StorageLevel.MEMORY_AND_DISK))
     root = scratch_path(spark, "bfs")
-    _seed(edges, [start], hops=F.lit(0)).write.parquet(root)
-    level, size = 0, spark.read.parquet(root).count()
+    # Each level is its own folder under one table; a level's rows are its
+    # frontier.  Hops come from the previous level's column, so every round
+    # runs the same plan on other files.
+    obs = Observation("bfs-level-0")
+    _seed(edges, [start], hops=F.lit(0)).observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{root}/level=0")
+    level, size = 0, obs.get["n"]
     while size > 0:
-        seen = spark.read.parquet(root)
-        frontier = seen.where(F.col("hops") == level).select(F.col("node").alias("src"))
+        seen = spark.read.parquet(root).select("node")
+        frontier = spark.read.parquet(f"{root}/level={level}").select(F.col("node").alias("src"), "hops")
         if size * 48 <= BROADCAST_FRONTIER_BYTES:
             frontier = F.broadcast(frontier)
-        nxt = (frontier.join(links, "src").select(F.col("dst").alias("node")).distinct()
-               .join(seen.select("node"), "node", "left_anti")
-               .select("node", F.lit(level + 1).alias("hops")))
-        nxt.write.mode("append").parquet(root)
+        nxt = (frontier.join(links, "src").groupBy(F.col("dst").alias("node"))
+               .agg((F.min("hops") + 1).alias("hops"))
+               .join(seen, "node", "left_anti"))
         level += 1
-        size = spark.read.parquet(root).where(F.col("hops") == level).count()
+        obs = Observation(f"bfs-level-{level}")
+        nxt.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{root}/level={level}")
+        size = obs.get["n"]
     links.unpersist()
     return spark.read.parquet(root).select("node", F.col("hops").cast("int"))
 
