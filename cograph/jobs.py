@@ -281,6 +281,10 @@ def initial_distances(spark, tables_dir):
     return G.initial_distances(_t(spark, tables_dir, "edges"), START)
 
 
+def distinct_vertices(spark, tables_dir):
+    return G.distinct_vertices(_t(spark, tables_dir, "edges"), START)
+
+
 def adjacency_lists(spark, tables_dir):
     return G.adjacency_lists(_t(spark, tables_dir, "edges"))
 

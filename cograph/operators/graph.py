@@ -62,6 +62,18 @@ def initial_distances(edges: DataFrame, start: str = START) -> DataFrame:
         "node", F.when(F.col("node") == F.lit(start), F.lit(0)).cast("bigint").alias("dist"))
 
 
+def distinct_vertices(edges: DataFrame, start: str = START) -> DataFrame:
+    """The endpoint labels, relabelled by vertex identity and de-duplicated.
+
+    The endpoint union can hold a vertex twice (once per side, or with 0 and
+    with NULL); relabelling each row 0 for the start and NULL otherwise and
+    removing duplicate rows leaves one row per vertex.
+    """
+    labelled = endpoint_union(edges, start).select(
+        "node", F.when(F.col("node") == F.lit(start), F.lit(0)).cast("bigint").alias("dist"))
+    return labelled.distinct()
+
+
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """Per source: all counted out-edges ``(dst, weight)`` sorted, repeats kept."""
     return (counted_edges(edges).groupBy(F.col("src").alias("node"))
