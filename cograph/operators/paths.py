@@ -12,8 +12,8 @@ Relaxation (Bellman-Ford) is expressed as repeated Spark jobs:
   cuts the lineage and lets a lost executor re-read instead of recompute;
 * the loop ends when a round improves nothing.
 
-A small frontier (checked by its row count, which each round computes
-anyway) is broadcast: the join then streams the edges where they lie, so a
+A small frontier (its size in bytes is measured while the previous round's
+state is written) is broadcast: the join then streams the edges where they lie, so a
 hub source with a large share of all edges causes no skewed task.  A large
 frontier is shuffled with the edges, and adaptive execution splits skewed
 partitions.
@@ -78,9 +78,6 @@ class _Mode:
     def order(self, prefix: str = "") -> Column:
         raise NotImplementedError
 
-    def row_bytes(self, rounds: int) -> int:
-        return 48
-
 
 class _DistMode(_Mode):
     fields = ["dist"]
@@ -102,9 +99,6 @@ class _PathMode(_Mode):
     def order(self, prefix=""):
         return F.struct(*[F.col(prefix + f) for f in self.fields])
 
-    def row_bytes(self, rounds):
-        return 48 + 24 * (rounds + 1)
-
 
 class _SourceMode(_Mode):
     fields = ["dist", "source"]
@@ -115,9 +109,6 @@ class _SourceMode(_Mode):
     def order(self, prefix=""):
         return F.struct(*[F.col(prefix + f) for f in self.fields])
 
-    def row_bytes(self, rounds):
-        return 64
-
 
 def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode, *,
            max_rounds: int | None = None, check_cycles: bool = True, repeat_check: bool = True,
@@ -146,8 +137,13 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
         literals, so each round reuses the previous round's generated code.
         """
         fresh = F.col("_fresh")
+        size = F.octet_length("node") + 32
+        if "path" in fields:
+            size = size + F.octet_length(F.array_join("path", "")) + 8 * F.size("path")
+        if "source" in fields:
+            size = size + F.octet_length("source")
         probe = [F.count(F.when(fresh, 1)).alias("n"), F.min(F.when(fresh, F.col("dist"))).alias("low"),
-                 F.min("dist").alias("lowest")]
+                 F.min("dist").alias("lowest"), F.sum(F.when(fresh, size)).alias("bytes")]
         if "path" in fields:
             repeats = fresh & (F.size(F.array_distinct("path")) < F.size("path"))
             probe.append(F.max(F.when(repeats, 1)).alias("rep"))
@@ -158,7 +154,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     # Seeds marked inactive already hold settled values: they are state, not frontier.
     first = F.col("_active") if "_active" in seeds.columns else F.lit(True)
     state, seed_stats = write_round(seeds.select("node", *fields, first.alias("_fresh")), 0)
-    frontier_rows = seed_stats["n"]
+    frontier_rows, frontier_bytes = seed_stats["n"], seed_stats["bytes"] or 0
     if bound is not None:
         bound += min(int(seed_stats["lowest"] or 0), 0)
     rounds = 0
@@ -167,7 +163,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     while frontier_rows > 0 and (max_rounds is None or rounds < max_rounds):
         rounds += 1
         frontier = state.where(F.col("_fresh")).select(F.col("node").alias("src"), *fields)
-        if frontier_rows * mode.row_bytes(rounds) <= BROADCAST_FRONTIER_BYTES:
+        if frontier_bytes <= BROADCAST_FRONTIER_BYTES:
             frontier = F.broadcast(frontier)
         cand = frontier.join(wedges, "src").select(F.col("dst").alias("node"), *mode.extend())
         if len(fields) == 1:
@@ -189,7 +185,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
         written.append(f"{root}/r{rounds}")
         if len(written) > 2:
             remove_own_path(spark, written.pop(0))
-        frontier_rows = stats["n"]
+        frontier_rows, frontier_bytes = stats["n"], stats["bytes"] or 0
         if check_cycles and frontier_rows > 0:
             repeated = repeat_check and "path" in fields and stats.get("rep") == 1
             if (stats["low"] is not None and stats["low"] < bound) or repeated:
@@ -334,21 +330,22 @@ def hop_distances(edges: DataFrame, start: str = START) -> DataFrame:
     # Each level is its own folder under one table; a level's rows are its
     # frontier.  Hops come from the previous level's column, so every round
     # runs the same plan on other files.
+    measure = [F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("node") + 16).alias("bytes")]
     obs = Observation("bfs-level-0")
-    _seed(edges, [start], hops=F.lit(0)).observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{root}/level=0")
-    level, size = 0, obs.get["n"]
+    _seed(edges, [start], hops=F.lit(0)).observe(obs, *measure).write.parquet(f"{root}/level=0")
+    level, size, size_bytes = 0, obs.get["n"], obs.get["bytes"] or 0
     while size > 0:
         seen = spark.read.parquet(root).select("node")
         frontier = spark.read.parquet(f"{root}/level={level}").select(F.col("node").alias("src"), "hops")
-        if size * 48 <= BROADCAST_FRONTIER_BYTES:
+        if size_bytes <= BROADCAST_FRONTIER_BYTES:
             frontier = F.broadcast(frontier)
         nxt = (frontier.join(links, "src").groupBy(F.col("dst").alias("node"))
                .agg((F.min("hops") + 1).alias("hops"))
                .join(seen, "node", "left_anti"))
         level += 1
         obs = Observation(f"bfs-level-{level}")
-        nxt.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{root}/level={level}")
-        size = obs.get["n"]
+        nxt.observe(obs, *measure).write.parquet(f"{root}/level={level}")
+        size, size_bytes = obs.get["n"], obs.get["bytes"] or 0
     links.unpersist()
     return spark.read.parquet(root).select("node", F.col("hops").cast("int"))
 

@@ -187,25 +187,40 @@ def pair_load_per_user(ratings: DataFrame) -> DataFrame:
 
 def pair_user_counts(ratings: DataFrame) -> DataFrame:
     """Per movie pair (a < b): the number of distinct users who rated both."""
-    keys = _user_movie_counts(ratings).select("user_id", "movie_id")
-    pairs = user_self_pairs(keys, ["movie_id"], lambda a, b: a["movie_id"] < b["movie_id"])
-    return (pairs.groupBy(F.col("a_movie_id").alias("movie_a"), F.col("b_movie_id").alias("movie_b"))
-            .agg(F.count(F.lit(1)).alias("n_users")))
+    return _pair_users(_user_movie_counts(ratings).select("user_id", "movie_id"))
 
 
-def top_corating_pairs(ratings: DataFrame, k: int = 100) -> DataFrame:
+def top_corating_pairs(ratings: DataFrame, k: int = 100, seed_movies: int = 64) -> DataFrame:
     """The ``k`` movie pairs rated together by the most distinct users.
 
-    ``orderBy(...).limit(k)`` plans as a distributed top-k: each partition
-    keeps its best ``k`` and only those meet in the final merge, so the
-    numbering window below sees at most ``k`` rows.
+    A pair's distinct co-raters cannot exceed either movie's distinct raters.
+    Exact counts among the ``seed_movies`` most-rated movies give a lower
+    bound ``L`` on the k-th best count, so only movies with at least ``L``
+    raters are paired; the result is exact, ties included.  Ranking uses a
+    distributed top-k (``orderBy().limit(k)``), so the numbering window below
+    sees at most ``k`` rows.
     """
-    top = pair_user_counts(ratings).orderBy(F.desc("n_users"), "movie_a", "movie_b").limit(k)
+    keys = _user_movie_counts(ratings).select("user_id", "movie_id")
+    raters = keys.groupBy("movie_id").agg(F.count(F.lit(1)).alias("u"))
+    seeds = raters.orderBy(F.desc("u"), "movie_id").limit(seed_movies).select("movie_id")
+    seed_counts = _pair_users(keys.join(F.broadcast(seeds), "movie_id", "left_semi"))
+    kth = (seed_counts.orderBy(F.desc("n_users")).limit(k)
+           .agg(F.min("n_users").alias("low"), F.count(F.lit(1)).alias("n")).first())
+    low = int(kth["low"]) if kth["n"] == k else 0
+    candidates = raters.where(F.col("u") >= F.lit(low)).select("movie_id")
+    counts = _pair_users(keys.join(candidates, "movie_id", "left_semi"))
+    top = counts.orderBy(F.desc("n_users"), "movie_a", "movie_b").limit(k)
     ranked = Window.orderBy(F.desc("n_users"), "movie_a", "movie_b")
     return top.select(F.row_number().over(ranked).alias("rank"), "movie_a", "movie_b",
                       F.col("n_users").cast("bigint"))
 
 
+def _pair_users(keys: DataFrame) -> DataFrame:
+    pairs = user_self_pairs(keys, ["movie_id"], lambda a, b: a["movie_id"] < b["movie_id"])
+    return (pairs.groupBy(F.col("a_movie_id").alias("movie_a"), F.col("b_movie_id").alias("movie_b"))
+            .agg(F.count(F.lit(1)).alias("n_users")))
+
+
 # Oracle for the all-pairs co-rating lists, over a view ``ratings``.
 CORATING_LISTS_SQL = """
 WITH r AS (SELECT user_id, movie_id, rating FROM ratings
