@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cograph.operators.ratings import histories_from_entries, user_self_pairs
 from cograph.sources.tables import counted_ratings
-from cograph.streaming.batches import BATCH, read_batches, run_to_end, write_batch
+from cograph.streaming.batches import BATCH, batch_ids, read_batches, run_to_end, write_batch
 
 # Hash buckets of user ids in the row logs; a batch reads only the buckets it touches.
 USER_BUCKETS = 64
@@ -90,16 +90,21 @@ def maintain_corating_support(ratings: DataFrame, out_dir: str, trigger: dict |
                .select("user_id", "movie_id", "d", _bucket()).persist(StorageLevel.MEMORY_AND_DISK))
         touched = _touched_buckets(new)
         if touched:
-            users = new.select("user_id").distinct()
-            old = (read_batches(spark, log, "user_id string, movie_id string, c long, bucket int", before=batch_id)
-                   .where(F.col("bucket").isin(touched))
-                   .join(users, "user_id", "left_semi")
-                   .groupBy("user_id", "movie_id").agg(F.sum("c").alias("c0")))
-            merged = (old.join(new.select("user_id", "movie_id", "d"), ["user_id", "movie_id"], "full_outer")
-                      .select("user_id", "movie_id",
-                              F.coalesce("c0", F.lit(0)).cast("long").alias("c0"),
-                              (F.coalesce("c0", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("c1"),
-                              F.col("d").isNotNull().alias("fresh")))
+            fresh_rows = new.select("user_id", "movie_id", "d")
+            if any(b < batch_id for b in batch_ids(spark, log)):
+                users = new.select("user_id").distinct()
+                old = (read_batches(spark, log, "user_id string, movie_id string, c long, bucket int", before=batch_id)
+                       .where(F.col("bucket").isin(touched))
+                       .join(users, "user_id", "left_semi")
+                       .groupBy("user_id", "movie_id").agg(F.sum("c").alias("c0")))
+                fresh_rows = old.join(fresh_rows, ["user_id", "movie_id"], "full_outer")
+            else:
+                fresh_rows = fresh_rows.withColumn("c0", F.lit(None).cast("long"))
+            merged = fresh_rows.select(
+                "user_id", "movie_id",
+                F.coalesce("c0", F.lit(0)).cast("long").alias("c0"),
+                (F.coalesce("c0", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("c1"),
+                F.col("d").isNotNull().alias("fresh"))
             pairs = user_self_pairs(merged, ["movie_id", "c0", "c1", "fresh"],
                                     lambda a, b: (a["movie_id"] < b["movie_id"]) & (a["fresh"] | b["fresh"]))
             delta = (pairs.groupBy(F.col("a_movie_id").alias("movie_a"), F.col("b_movie_id").alias("movie_b"))
