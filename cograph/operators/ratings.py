@@ -70,10 +70,11 @@ def rating_entries(ratings: DataFrame) -> DataFrame:
 def histories_from_entries(rows: DataFrame) -> DataFrame:
     """``(user_id, movie_id, rating)`` rows to one sorted history per user.
 
-    The list keeps repeats and is sorted by movie then rating.  Collecting is
-    partially aggregated on the map side before the shuffle by user.
+    The list keeps repeats and is sorted by movie then rating.  Lists never
+    shrink, so map-side partial collection would only add work: rows are
+    shuffled by user first and collected after the exchange.
     """
-    return (rows.groupBy("user_id")
+    return (rows.repartition("user_id").groupBy("user_id")
             .agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("history"))
             .withColumn("n_ratings", F.size("history").cast("bigint")))
 
@@ -142,8 +143,12 @@ def positional_item_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def corating_lists_from_pairs(pairs: DataFrame) -> DataFrame:
-    """One row per movie pair: every (user, rating_a, rating_b) entry, sorted."""
-    return (pairs.groupBy("movie_a", "movie_b")
+    """One row per movie pair: every (user, rating_a, rating_b) entry, sorted.
+
+    Entries are shuffled by pair and collected after the exchange (partial
+    lists would not be smaller than the entries they hold).
+    """
+    return (pairs.repartition("movie_a", "movie_b").groupBy("movie_a", "movie_b")
             .agg(F.sort_array(F.collect_list(F.struct("user_id", "rating_a", "rating_b"))).alias("raters"))
             .withColumn("n_raters", F.size("raters").cast("bigint")))
 
