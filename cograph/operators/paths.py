@@ -12,11 +12,11 @@ Relaxation (Bellman-Ford) is expressed as repeated Spark jobs:
   cuts the lineage and lets a lost executor re-read instead of recompute;
 * the loop ends when a round improves nothing.
 
-A small frontier (its size in bytes is measured while the previous round's
-state is written) is broadcast: the join then streams the edges where they lie, so a
-hub source with a large share of all edges causes no skewed task.  A large
-frontier is shuffled with the edges, and adaptive execution splits skewed
-partitions.
+Edges are laid out once (``EdgeStore``): hub sources stay spread and meet
+a broadcast of the frontier's hub rows; the rest is hash-partitioned by
+source and cached, so a large frontier is the only side shuffled.  A small
+frontier (its size in bytes is measured while the previous round's state is
+written) is broadcast against all edges.
 
 Candidates are compared as ``(dist, hops, path)``: least weight, then fewest
 edges, then the least id list element by element.  Prefixes of optimal paths
@@ -41,6 +41,8 @@ from cograph.sources.tables import counted_edges
 
 # Frontier size up to which it is broadcast to the edge partitions.
 BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
+# Least out-degree for a source to count as a hub, whatever the edge count.
+HUB_FLOOR = 10_000
 # Round from which the vertex count is fetched for the round-limit backstop.
 _BACKSTOP_FROM = 64
 
@@ -67,6 +69,57 @@ def _seed(edges: DataFrame, starts: list[str], **values) -> DataFrame:
     return present.select("node", *[v.alias(k) for k, v in values.items()])
 
 
+class EdgeStore:
+    """Edges laid out for repeated joins with a frontier on ``src``.
+
+    The edges are cached once.  A small frontier (measured bytes) is
+    broadcast and the cached edges are streamed where they lie, so a hub
+    source holding a large share of all edges causes no skewed task.
+
+    The first frontier too large to broadcast triggers a second layout.
+    Sources with more than ``E / (4 * partitions)`` out-edges are hubs --
+    at most ``4 * partitions`` of them, a small bounded list of ids.  Hub
+    edges stay spread and meet a broadcast of the frontier's hub rows (one
+    row per hub at most); all other edges are hash-partitioned by source and
+    cached, so from then on a large frontier is the only side shuffled.
+    """
+
+    def __init__(self, edges: DataFrame, hub_floor: int | None = None):
+        self.base = edges.persist(StorageLevel.MEMORY_AND_DISK)
+        neg = F.sum(F.when(F.col("w") < 0, F.col("w"))) if "w" in edges.columns else F.lit(0)
+        totals = self.base.agg(F.count(F.lit(1)).alias("n"), neg.alias("neg")).first()
+        self.total, self.negative_sum = int(totals["n"]), int(totals["neg"] or 0)
+        self.hub_floor = HUB_FLOOR if hub_floor is None else hub_floor
+        self._layout = None
+
+    def _partitioned(self):
+        if self._layout is None:
+            spark = self.base.sparkSession
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            threshold = max(self.hub_floor, -(-self.total // (4 * parts)))
+            degree = self.base.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+            # Bounded by 4 * partitions ids, by the threshold above.
+            hubs = [r["src"] for r in degree.where(F.col("n") >= threshold).select("src").collect()]
+            is_hub = F.col("src").isin(hubs) if hubs else F.lit(False)
+            others = (self.base.where(~is_hub).repartition(parts, "src")
+                      .persist(StorageLevel.MEMORY_AND_DISK))
+            self._layout = (is_hub, self.base.where(is_hub), others)
+        return self._layout
+
+    def join(self, frontier: DataFrame, frontier_bytes: int) -> DataFrame:
+        """``frontier`` (with ``src``) joined with its out-edges."""
+        if frontier_bytes <= BROADCAST_FRONTIER_BYTES:
+            return F.broadcast(frontier).join(self.base, "src")
+        is_hub, hub_edges, others = self._partitioned()
+        return (F.broadcast(frontier.where(is_hub)).join(hub_edges, "src")
+                .unionByName(frontier.where(~is_hub).join(others, "src")))
+
+    def release(self) -> None:
+        if self._layout is not None:
+            self._layout[2].unpersist()
+        self.base.unpersist()
+
+
 class _Mode:
     """How a state row is extended along an edge and how candidates compare."""
 
@@ -124,11 +177,9 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     """
     root = scratch_path(spark, label)
     fields = mode.fields
-    wedges = wedges.persist(StorageLevel.MEMORY_AND_DISK)
-    bound = n_vertices = None
-    if check_cycles:
-        stats = wedges.agg(F.sum(F.when(F.col("w") < 0, F.col("w"))).alias("neg")).first()
-        bound = int(stats["neg"] or 0)
+    store = EdgeStore(wedges)
+    bound = store.negative_sum if check_cycles else None
+    n_vertices = None
 
     def write_round(df: DataFrame, k: int) -> tuple[DataFrame, dict]:
         """Write round ``k``'s state; its frontier statistics come from the same job.
@@ -163,9 +214,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     while frontier_rows > 0 and (max_rounds is None or rounds < max_rounds):
         rounds += 1
         frontier = state.where(F.col("_fresh")).select(F.col("node").alias("src"), *fields)
-        if frontier_bytes <= BROADCAST_FRONTIER_BYTES:
-            frontier = F.broadcast(frontier)
-        cand = frontier.join(wedges, "src").select(F.col("dst").alias("node"), *mode.extend())
+        cand = store.join(frontier, frontier_bytes).select(F.col("dst").alias("node"), *mode.extend())
         if len(fields) == 1:
             best = cand.groupBy("node").agg(F.min(fields[0]).alias("_c"))
             new_value = {fields[0]: F.col("_c")}
@@ -199,7 +248,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
             if n_vertices is not None and rounds >= n_vertices:
                 cycle = True
                 break
-    wedges.unpersist()
+    store.release()
     return state, cycle
 
 
@@ -324,8 +373,7 @@ def hop_distances(edges: DataFrame, start: str = START) -> DataFrame:
     to one table in the shared work folder.
     """
     spark = edges.sparkSession
-    links = (counted_edges(edges).select("src", "dst").distinct()
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    links = EdgeStore(counted_edges(edges).select("src", "dst").distinct())
     root = scratch_path(spark, "bfs")
     # Each level is its own folder under one table; a level's rows are its
     # frontier.  Hops come from the previous level's column, so every round
@@ -337,16 +385,14 @@ def hop_distances(edges: DataFrame, start: str = START) -> DataFrame:
     while size > 0:
         seen = spark.read.parquet(root).select("node")
         frontier = spark.read.parquet(f"{root}/level={level}").select(F.col("node").alias("src"), "hops")
-        if size_bytes <= BROADCAST_FRONTIER_BYTES:
-            frontier = F.broadcast(frontier)
-        nxt = (frontier.join(links, "src").groupBy(F.col("dst").alias("node"))
+        nxt = (links.join(frontier, size_bytes).groupBy(F.col("dst").alias("node"))
                .agg((F.min("hops") + 1).alias("hops"))
                .join(seen, "node", "left_anti"))
         level += 1
         obs = Observation(f"bfs-level-{level}")
         nxt.observe(obs, *measure).write.parquet(f"{root}/level={level}")
         size, size_bytes = obs.get["n"], obs.get["bytes"] or 0
-    links.unpersist()
+    links.release()
     return spark.read.parquet(root).select("node", F.col("hops").cast("int"))
 
 

@@ -208,3 +208,16 @@ def test_table_paths_match_brute_force(spark, small):
         below = sum(d < value for d in dists) / len(dists)
         at_or_below = sum(d <= value for d in dists) / len(dists)
         assert below <= frac + 0.01 and at_or_below >= frac - 0.01
+
+
+def test_large_frontier_layout_with_hubs(spark, monkeypatch):
+    # Force every round onto the partitioned layout and make N0/N1 hubs.
+    monkeypatch.setattr(P, "BROADCAST_FRONTIER_BYTES", 0)
+    monkeypatch.setattr(P, "HUB_FLOOR", 3)
+    rows = random_graph(9, n=20, m=80, negative=True) + [("N1", f"N{i}", i % 4) for i in range(2, 20)]
+    verts, best = brute_paths(rows, ["N0"])
+    edges = spark.createDataFrame(rows, EDGE_SCHEMA)
+    got = {r.node: (r.dist, r.hops, tuple(r.path)) for r in P.shortest_paths(edges, "N0").collect()}
+    assert got == {v: best.get(v, (None, None, ())) for v in verts}
+    _, hop_best = brute_paths([(s, d, 1) for s, d, _ in rows], ["N0"])
+    assert {r.node: r.hops for r in P.hop_distances(edges, "N0").collect()} == {v: b[1] for v, b in hop_best.items()}
