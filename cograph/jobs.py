@@ -35,8 +35,12 @@ from cograph.sources.lines import (
     quarantine_rows,
     valid_rows,
 )
-from cograph.sources.tables import read_table
+from cograph.sources.tables import counted_ratings, read_table
 from cograph.sources.text_files import write_sorted_text
+from cograph.streaming import edges as SE
+from cograph.streaming import ingest
+from cograph.streaming import ratings as SR
+from cograph.streaming.batches import stream_source_path
 
 START = "N0"
 HUBS = [f"N{i}" for i in range(10)]
@@ -111,7 +115,6 @@ def graph_state_scan(spark, tables_dir):
 def histories_sink(spark, tables_dir):
     """Typed ratings to history text, one line per user, ordered by user."""
     out = scratch_path(spark, "histories-sink")
-    from cograph.sources.tables import counted_ratings
     hist = save_table(digest.checked_histories(counted_ratings(_t(spark, tables_dir, "ratings"))), f"{out}/table")
     write_sorted_text(hist, "line", ["user_id"], f"{out}/text")
     return hist.select("user_id", "line")
@@ -147,7 +150,6 @@ def shortest_paths_sink(spark, tables_dir):
 
 def sort_by_key(spark, tables_dir):
     """History lines with their position in byte order of user id."""
-    from cograph.sources.tables import counted_ratings
     hist = R.histories_from_entries(counted_ratings(_t(spark, tables_dir, "ratings")))
     lines = hist.select("user_id", render_history(F.col("user_id"), F.col("history")).alias("line"))
     ranked = with_ordinal(lines, [F.asc("user_id")])
@@ -378,7 +380,6 @@ def approx_distance_quantiles(spark, tables_dir):
 # available, stops, and returns the table it maintains.
 
 def _stream(spark, tables_dir, name):
-    from cograph.streaming.batches import stream_source_path
     schema = _t(spark, tables_dir, name).schema
     path = stream_source_path(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
@@ -386,7 +387,6 @@ def _stream(spark, tables_dir, name):
 
 def rating_lines_stream_scan(spark, tables_dir):
     """Rating lines ingested as a stream into a ratings table and quarantine."""
-    from cograph.streaming import ingest
     out = scratch_path(spark, "rating-lines-stream")
     ingest.ingest_rating_lines(_stream(spark, tables_dir, "rating_lines"), out)
     return ingest.ingested_table(spark, out, ingest.RATING_COLUMNS,
@@ -395,7 +395,6 @@ def rating_lines_stream_scan(spark, tables_dir):
 
 def edge_lines_stream_scan(spark, tables_dir):
     """Edge lines ingested as a stream into an edge table and quarantine."""
-    from cograph.streaming import ingest
     out = scratch_path(spark, "edge-lines-stream")
     ingest.ingest_edge_lines(_stream(spark, tables_dir, "edge_lines"), out)
     return ingest.ingested_table(spark, out, ingest.EDGE_COLUMNS,
@@ -404,7 +403,6 @@ def edge_lines_stream_scan(spark, tables_dir):
 
 def ratings_stream_histories(spark, tables_dir):
     """User histories upserted per batch of the rating log read as a stream."""
-    from cograph.streaming import ratings as SR
     out = scratch_path(spark, "stream-histories")
     SR.maintain_histories(_stream(spark, tables_dir, "ratings"), out)
     return SR.current_histories(spark, out)
@@ -412,7 +410,6 @@ def ratings_stream_histories(spark, tables_dir):
 
 def ratings_stream_corating_support(spark, tables_dir):
     """Pair co-rating counts updated per batch of the rating log read as a stream."""
-    from cograph.streaming import ratings as SR
     out = scratch_path(spark, "stream-support")
     SR.maintain_corating_support(_stream(spark, tables_dir, "ratings"), out)
     return SR.current_corating_support(spark, out)
@@ -420,7 +417,6 @@ def ratings_stream_corating_support(spark, tables_dir):
 
 def daily_rating_counts_stream(spark, tables_dir):
     """On-time and late rating counts per day from the rating log read as a stream."""
-    from cograph.streaming import ratings as SR
     out = scratch_path(spark, "stream-daily")
     SR.maintain_daily_counts(_stream(spark, tables_dir, "ratings"), out)
     return SR.current_daily_counts(spark, out)
@@ -428,7 +424,6 @@ def daily_rating_counts_stream(spark, tables_dir):
 
 def edge_stream_shortest_distances(spark, tables_dir):
     """Shortest distances from N0 kept current as the edge list streams in."""
-    from cograph.streaming import edges as SE
     out = scratch_path(spark, "stream-distances")
     SE.maintain_distances(_stream(spark, tables_dir, "edges"), out, START)
     return SE.current_distances(spark, out)
