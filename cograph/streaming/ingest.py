@@ -26,7 +26,7 @@ EDGE_COLUMNS = ["path", "offset", "src", "dst", "weight"]
 
 def text_file_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """New text files under ``landing_dir`` as ``(path, value)`` rows, one per file."""
-    return (spark.readStream.option("wholetext", "true").text(landing_dir)
+    return (spark.readStream.text(landing_dir, wholetext=True)
             .select(F.input_file_name().alias("path"), "value"))
 
 

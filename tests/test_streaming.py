@@ -101,3 +101,32 @@ def test_stream_distances_fail_on_negative_cycle(spark, scratch):
     land("b", [("N2", "N1", -5)])
     with pytest.raises(Exception, match="negative cycle"):
         run()
+
+
+def test_raw_text_files_stream(spark, scratch):
+    import os
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    # Made-up rating files: a header, a carriage-return file, a blank line, a bad rating.
+    files = {
+        "a.dat": "UserID::MovieID::Rating::Timestamp\nU1::M1::5::100\nU2::M2::3\n\nU3::M3::4.5\n",
+        "b.dat": "U4::M4::2::1\r\nU5::M5::1\r\n",
+    }
+
+    def land(name):
+        with open(f"{landing}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(files[name])
+
+    def run():
+        ingest.ingest_rating_lines(ingest.text_file_stream(spark, landing), f"{scratch}/out", whole_files=True)
+
+    land("a.dat")
+    run()
+    land("b.dat")
+    run()
+    table = ingest.ingested_table(spark, f"{scratch}/out", ingest.RATING_COLUMNS,
+                                  "path string, offset bigint, user_id string, movie_id string, rating int")
+    got = sorted((r.path.rsplit("/", 1)[-1], r.offset, r.user_id, r.movie_id, r.rating) for r in table.collect())
+    assert got == [("a.dat", 35, "U1", "M1", 5), ("a.dat", 50, "U2", "M2", 3), ("b.dat", 0, "U4", "M4", 2)]
+    reasons = sorted((r.offset, r.reason) for r in ingest.quarantine_table(spark, f"{scratch}/out").collect())
+    assert len(reasons) == 4
