@@ -12,11 +12,12 @@ Relaxation (Bellman-Ford) is expressed as repeated Spark jobs:
   cuts the lineage and lets a lost executor re-read instead of recompute;
 * the loop ends when a round improves nothing.
 
-Edges are laid out once (``EdgeStore``): hub sources stay spread and meet
-a broadcast of the frontier's hub rows; the rest is hash-partitioned by
-source and cached, so a large frontier is the only side shuffled.  A small
-frontier (its size in bytes is measured while the previous round's state is
-written) is broadcast against all edges.
+Edges are cached once (``EdgeStore``).  A small frontier (its size in bytes
+is measured while the previous round's state is written) is broadcast
+against them.  The first frontier too large for that switches to a second
+layout: hub sources stay spread and meet a broadcast of the frontier's hub
+rows, the rest is hash-partitioned by source and cached, so a large frontier
+is the only side shuffled.
 
 Candidates are compared as ``(dist, hops, path)``: least weight, then fewest
 edges, then the least id list element by element.  Prefixes of optimal paths
