@@ -133,3 +133,34 @@ def test_repartitioned_input_gives_same_result(spark, small):
     a = bag(R.corating_support(ratings).collect())
     b = bag(R.corating_support(ratings.repartition(7, F.rand(3))).collect())
     assert a == b
+
+
+def _all_pairs_brute(rows):
+    out = Counter()
+    for x, y in combinations([r for r in rows if r[1] is not None and r[2] is not None], 2):
+        if x[0] == y[0] and x[1] != y[1]:
+            lo, hi = sorted([x, y], key=lambda t: t[1])
+            out[(x[0], lo[1], hi[1], lo[2], hi[2])] += 1
+    return out
+
+
+def test_pairing_rules_on_random_rows(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up rows from tiny id pools, so repeats, re-ratings and nulls are common.
+    row = st.tuples(st.sampled_from(["U1", "U2", "u1", " U1"]),
+                    st.one_of(st.none(), st.sampled_from(["M1", "M2", "M10", "m1"])),
+                    st.one_of(st.none(), st.integers(-1, 6)))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=14))
+    def check(rows):
+        df = spark.createDataFrame(rows, RATINGS_SCHEMA)
+        got = Counter((r.user_id, r.movie_a, r.movie_b, r.rating_a, r.rating_b) for r in R.item_pairs(df).collect())
+        assert got == _all_pairs_brute(rows)
+        pos = Counter((r.user_id, r.movie_a, r.movie_b, r.rating_a, r.rating_b)
+                      for r in R.positional_item_pairs(df).collect())
+        assert pos == _positional_brute(rows)
+
+    check()
