@@ -1,4 +1,4 @@
-"""Shortest paths and reachability against brute-force references."""
+"""Shortest paths and reachability against brute-force versions."""
 
 from __future__ import annotations
 
