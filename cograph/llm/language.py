@@ -27,9 +27,8 @@ BLOCK_BYTES = 2048         # long texts are compressed in blocks, so that the di
 MIN_MARGIN = 0.002         # reject when the runner-up needs less than this share of bytes more
 
 # Tables just large enough for dictionary and block, and matches from four bytes on: syllables count.
-_PACKING = zstandard.ZstdCompressionParameters(
-    window_log=17, hash_log=13, chain_log=14, search_log=4, min_match=4, strategy=zstandard.STRATEGY_LAZY,
-    write_content_size=False, write_dict_id=False)
+_PACKING = {"window_log": 17, "hash_log": 13, "chain_log": 14, "search_log": 4, "min_match": 4,
+            "strategy": zstandard.STRATEGY_LAZY, "write_content_size": False, "write_dict_id": False}
 _LETTER = re.compile(r"[^\W\d_]")
 _NOISE = bytes(b for b in range(128) if not chr(b).isalpha() and b != 32)
 
@@ -62,11 +61,12 @@ def learn_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
 def _classify(dictionaries: dict[str, bytes]):
     def run(batches):
         langs = sorted(dictionaries)
+        packing = zstandard.ZstdCompressionParameters(**_PACKING)
         packers = []
         for lang in langs:
             known = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            known.precompute_compress(compression_params=_PACKING)
-            packers.append(zstandard.ZstdCompressor(dict_data=known, compression_params=_PACKING))
+            known.precompute_compress(compression_params=packing)
+            packers.append(zstandard.ZstdCompressor(dict_data=known, compression_params=packing))
         for batch in batches:
             out = []
             for text in batch.column("text").to_pylist():
