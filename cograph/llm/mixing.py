@@ -24,6 +24,7 @@ SCHEDULES = ((4.0, 2.0), (0.5, 1.5), (1.0, 3.0))
 SHARE = 1.5      # words of the mix per word of the sources
 LIMIT = 2        # copies of a document, at most
 FILL_ROUNDS = 2  # rounds in which smaller documents fill what the last whole one left open
+FEW_SOURCES = 100_000  # up to so many, the table of sources is sent to every task instead of sorting documents by source
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -64,11 +65,11 @@ def due(part: Column, first: Column, last: Column) -> Column:
     return part * (first + last) / F.greatest(first + root, F.lit(1e-12))
 
 
-def _within_source(rows: DataFrame, order: list, value: str) -> DataFrame:
+def _within_source(rows: DataFrame, order: list, value: str, per_source) -> DataFrame:
     """``rows`` plus ``before``: the sum of ``value`` over the source's earlier rows."""
     runs = with_running_totals(rows, [F.col("source_no"), *order], value)
     starts = runs.groupBy("source_no").agg(F.min("total_before").alias("_start"))
-    return (runs.join(starts, "source_no").withColumn("before", F.col("total_before") - F.col("_start"))
+    return (runs.join(per_source(starts), "source_no").withColumn("before", F.col("total_before") - F.col("_start"))
             .drop("_start", "row_before", "total_before", "total"))
 
 
@@ -87,9 +88,10 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit:
     sized = save_table(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
                                    .cast("long").alias("size")), scratch_path(spark, "sizes"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), schedules, share, limit)
-    rows = (sized.join(targets.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")))
+    per_source = F.broadcast if targets.count() <= FEW_SOURCES else lambda table: table
+    rows = (sized.join(per_source(targets.withColumnRenamed("source", "_of")), F.col("source").eqNullSafe(F.col("_of")))
             .drop("_of", "source").withColumn("mark", F.xxhash64("doc_id")))
-    rows = _within_source(rows, ["mark", "doc_id"], "size")
+    rows = _within_source(rows, ["mark", "doc_id"], "size", per_source)
     begins = F.array(*[F.col("before") + F.col("source_size") * k for k in range(limit)])
     rows = rows.withColumn("begins", F.filter(begins, lambda b: b + F.col("size") <= F.col("target")).cast("array<double>"))
     for _ in range(FILL_ROUNDS):
@@ -97,8 +99,8 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit:
         gaps = rows.groupBy("source_no").agg(
             (F.first("target") - F.sum(F.col("size") * F.size("begins"))).alias("gap"))
         fits = (F.size("begins") < limit) & (F.col("size") <= F.col("gap"))
-        rows = _within_source(rows.join(gaps, "source_no").withColumn("_fill", F.when(fits, F.col("size")).otherwise(0)),
-                              [F.size("begins"), "mark", "doc_id"], "_fill")
+        rows = _within_source(rows.join(per_source(gaps), "source_no").withColumn("_fill", F.when(fits, F.col("size")).otherwise(0)),
+                              [F.size("begins"), "mark", "doc_id"], "_fill", per_source)
         more = (F.col("_fill") > 0) & (F.col("before") + F.col("_fill") <= F.col("gap"))
         extra = F.array(F.col("target") - F.col("gap") + F.col("before"))
         rows = rows.withColumn("begins", F.when(more, F.concat("begins", extra)).otherwise(F.col("begins"))).drop("_fill", "gap")
