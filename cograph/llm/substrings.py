@@ -32,6 +32,7 @@ LENGTH = 50              # bytes in a row that count as repeated
 SLICE_BYTES = 4 << 20    # text cut into pieces at once
 SHARD_BYTES = 8 << 20    # text per shard; its pieces take about three times as much
 _HALF = (LENGTH + 8) // 2
+_ONES = np.uint64(2**64 - 1)
 _END = b"\xff"           # never part of UTF-8, and above all that is
 
 
@@ -40,7 +41,7 @@ _END = b"\xff"           # never part of UTF-8, and above all that is
 def _words(text: np.ndarray, order: str = "<") -> np.ndarray:
     """The 8 bytes from each position on as one number; positions past the end count as 0xFF."""
     padded = np.concatenate([text, np.full(8, 0xFF, np.uint8)])
-    return np.ndarray(len(text), order + "u8", padded, strides=(1,)).astype(np.uint64)
+    return np.ndarray(len(text), order + "u8", padded, strides=(1,))
 
 
 def _refine(rank: np.ndarray, rows: np.ndarray, key: np.ndarray) -> None:
@@ -78,15 +79,15 @@ def _sort_leftmost(text: np.ndarray, left: np.ndarray, depth: int) -> np.ndarray
     rank = np.zeros(n, np.int64)
     longest = int((stop - left).max(initial=0))
     for skip in range(0, min(longest, depth), 8):
-        inside = np.clip(stop - left - skip, 0, 8).astype(np.uint64)
-        rest = np.where(inside < 8, ~np.uint64(0) >> np.minimum(inside * np.uint64(8), np.uint64(63)), np.uint64(0))
-        rest = np.where(inside == 0, ~np.uint64(0), rest)
-        going_on = np.zeros(n + 1, bool)
-        going_on[rank[inside > 0]] = True
+        going_on = np.zeros(n, bool)
+        going_on[rank[stop - left > skip]] = True
         rows = np.flatnonzero(going_on[rank])
-        key = words[np.minimum(left[rows] + skip, len(text) - 1)] | rest[rows]
-        if rows[-1] == n - 1:  # the end of the text sorts before everything
-            key[-1] &= ~rest[-1]
+        inside = np.clip((stop - left)[rows] - skip, 0, 8).astype(np.uint64)
+        # What lies beyond a substring counts as 0xFF, after the last one as 0.
+        beyond = np.where(inside == 8, 0, _ONES >> np.minimum(inside * np.uint64(8), np.uint64(63))).astype(np.uint64)
+        key = words[np.minimum(left[rows] + skip, len(text) - 1)] | beyond
+        if rows[-1] == n - 1:
+            key[-1] &= ~beyond[-1]
         _refine(rank, rows, key)
     step, ends = 1, np.append(left, len(text))
     while True:
@@ -175,15 +176,15 @@ def equal_windows(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
 
 # --- pieces --------------------------------------------------------------
 
-def _hashes(text: np.ndarray) -> np.ndarray:
-    mixed = _words(text) * np.uint64(0x9E3779B97F4A7C15)
+def _hash(words: np.ndarray) -> np.ndarray:
+    mixed = words * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(32)
     return (mixed * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
 
 
 def _keys(text: np.ndarray) -> np.ndarray:
     """The least hash among the 8-byte pieces of each window."""
-    least, width, full = _hashes(text), 1, LENGTH - 7
+    least, width, full = _hash(_words(text)), 1, LENGTH - 7
     while 2 * width <= full:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -222,9 +223,7 @@ def _cut(texts: list[bytes], ids: np.ndarray, shards: int):
         return
     pieces = [data[a:b] for a, b in zip(first.tolist(), (first + windows + LENGTH - 1).tolist())]
     doc = np.searchsorted(begins, first, "right") - 1
-    seen: dict[bytes, int] = {}
-    owner = np.fromiter(map(seen.setdefault, pieces, range(len(pieces))), np.int64, len(pieces))
-    repeated = ids[doc[owner]] < ids[doc]
+    repeated = _first_owner(pieces, ids[doc]) < ids[doc]
     start = first - begins[doc]
 
     def row(shard, text, rows):
@@ -282,10 +281,10 @@ def _shared_pieces(text: np.ndarray, begin: np.ndarray, windows: np.ndarray, doc
     a piece matters only if another document has one of the two.  Where the
     eight bytes recur within a piece, it is kept in any case.
     """
-    hashes, words = _hashes(text), _words(text)
-    key, at = hashes[begin], np.zeros(len(begin), np.int64)
+    words = _words(text)
+    key, at = _hash(words[begin]), np.zeros(len(begin), np.int64)
     for skip in range(1, LENGTH - 7):
-        other = hashes[begin + skip]
+        other = _hash(words[begin + skip])
         at[other < key] = skip
         np.minimum(key, other, out=key)
     single = at >= windows - 1
@@ -294,12 +293,28 @@ def _shared_pieces(text: np.ndarray, begin: np.ndarray, windows: np.ndarray, doc
     return np.unique(np.concatenate([np.flatnonzero(~single), before, after]))
 
 
+def _first_owner(pieces: list[bytes], doc: np.ndarray) -> np.ndarray:
+    """The document of the first piece equal to each piece."""
+    seen: dict[bytes, int] = {}
+    return doc[np.fromiter(map(seen.setdefault, pieces, range(len(pieces))), np.int64, len(pieces))]
+
+
 def _repeated(data: bytes, doc: np.ndarray, start: np.ndarray, windows: np.ndarray):
-    """(doc, first byte, end) of the spans that an earlier document has too, for the pieces of one shard."""
-    size = windows + LENGTH - 1
-    begin = np.cumsum(size) - size
+    """(doc, first byte, end) of the spans that an earlier document has too, for the pieces of one shard.
+
+    Copies of a piece enter the suffix array once, under their first document.
+    """
+    ends = np.cumsum(windows + LENGTH - 1)
+    begin = ends - windows - LENGTH + 1
+    order = np.argsort(doc, kind="stable")
+    doc, start, windows, begin, ends = doc[order], start[order], windows[order], begin[order], ends[order]
+    pieces = [data[a:b] for a, b in zip(begin.tolist(), ends.tolist())]
+    copy = _first_owner(pieces, doc) < doc
     rows = _shared_pieces(np.frombuffer(data, np.uint8), begin, windows, doc)
-    text = np.frombuffer(b"".join([data[a:b] + _END for a, b in zip(begin[rows].tolist(), (begin + size)[rows].tolist())]), np.uint8)
+    rows = rows[~copy[rows]]
+    text = np.frombuffer(b"".join([pieces[i] + _END for i in rows.tolist()]), np.uint8)
+    del pieces
+    whole = doc[copy], start[copy], (start + windows)[copy] + LENGTH - 1
     doc, start, windows = doc[rows], start[rows], windows[rows]
     begin = np.cumsum(windows + LENGTH) - windows - LENGTH
     piece = np.repeat(np.arange(len(rows)), windows)
@@ -315,7 +330,7 @@ def _repeated(data: bytes, doc: np.ndarray, start: np.ndarray, windows: np.ndarr
     a, b = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     piece = np.searchsorted(begin, a, "right") - 1
     first = start[piece] + a - begin[piece]
-    return doc[piece], first, first + b - a + LENGTH - 1
+    return tuple(map(np.concatenate, zip(whole, (doc[piece], first, first + b - a + LENGTH - 1))))
 
 
 def _solve(batches):
