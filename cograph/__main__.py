@@ -1,6 +1,6 @@
 """Run one named job from the command line and write its result as parquet.
 
-    python -m cograph JOB TABLES_DIR OUT_DIR [--local CORES] [--work-dir DIR]
+    python -m cograph JOB TABLES_DIR OUT_DIR [--start VERTEX] [--local CORES] [--work-dir DIR]
 
 Under ``spark-submit`` the session comes from the submit settings (set
 ``spark.checkpoint.dir`` to shared storage there); with ``--local`` a local
@@ -23,7 +23,7 @@ def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and not name.startswith("_")
                   and fn.__module__ == jobs.__name__
-                  and list(inspect.signature(fn).parameters) == ["spark", "tables_dir"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"])
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("out_dir", nargs="?")
+    parser.add_argument("--start", metavar="VERTEX", help="start vertex of a graph job")
     parser.add_argument("--local", metavar="CORES", help="build a local session with this many cores")
     parser.add_argument("--work-dir", help="shared work folder (spark.checkpoint.dir) for a local session")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
@@ -41,11 +42,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in names or not args.tables_dir or not args.out_dir:
         parser.error(f"give a job ({', '.join(names)}), a tables folder and an output folder")
+    job = getattr(jobs, args.job)
+    options = {} if args.start is None else {"start": args.start}
+    if not set(options) <= set(inspect.signature(job).parameters):
+        parser.error(f"{args.job} takes no start vertex")
     if args.local:
         spark = local_session(cores=args.local, work_dir=args.work_dir)
     else:
         spark = SparkSession.builder.appName(f"cograph-{args.job}").getOrCreate()
-    getattr(jobs, args.job)(spark, args.tables_dir).write.mode("errorifexists").parquet(args.out_dir)
+    job(spark, args.tables_dir, **options).write.mode("errorifexists").parquet(args.out_dir)
     return 0
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # An optional sign and ASCII digits, anchored at the very start and end of the
 # field.  ``\z`` (not ``$``) so that a trailing carriage return does not match.
 INT_TOKEN = r"\A[+-]?[0-9]+\z"
-DIGITS = r"\A[0-9]+\z"
 
 # Text written for "no distance yet" in graph state and path reports.
 NO_DISTANCE = 2147483647
@@ -24,11 +23,6 @@ def int32_field(field: Column) -> Column:
     return F.when(field.rlike(INT_TOKEN), field.try_cast("int"))
 
 
-def int64_digits(field: Column) -> Column:
-    """The field as a BIGINT when it is plain digits within 64 bits, else NULL."""
-    return F.when(field.rlike(DIGITS), field.try_cast("bigint"))
-
-
 def java_split(line: Column, sep: str) -> Column:
     """Split like ``String.split(sep)``: trailing empty tokens are dropped.
 

@@ -8,8 +8,10 @@ under the session's shared work folder (``spark.checkpoint.dir``); the
 library functions they call take the output folder as an argument for
 callers that choose their own.
 
-Graph jobs start from vertex ``N0``; the multi-source job uses ``N0`` to
-``N9``.
+Line tables (``rating_lines``, ``history_lines``, ``edge_lines``,
+``state_lines``) may also be folders of text files of that name.  Graph jobs
+take the start vertex as ``start``, ``N0`` unless given; the multi-source job
+uses ``N0`` to ``N9``.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ from cograph.sources.lines import (
     valid_rows,
 )
 from cograph.sources.tables import counted_ratings, read_table
-from cograph.sources.text_files import write_sorted_text
+from cograph.sources.text_files import line_table, write_sorted_text
 from cograph.streaming import edges as SE
 from cograph.streaming import ingest
 from cograph.streaming import ratings as SR
@@ -54,35 +56,35 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def movie_digest_histories(spark, tables_dir):
     """Rating lines to per-user history text (stage one of the co-rating job)."""
-    return digest.digest_histories(_t(spark, tables_dir, "rating_lines"), scratch_path(spark, "digest-histories"))
+    return digest.digest_histories(line_table(spark, tables_dir, "rating_lines"), scratch_path(spark, "digest-histories"))
 
 
 def movie_digest_coratings(spark, tables_dir):
     """Rating lines to history text and all-pairs co-rating text."""
-    return digest.digest_coratings(_t(spark, tables_dir, "rating_lines"), scratch_path(spark, "digest-coratings"))
+    return digest.digest_coratings(line_table(spark, tables_dir, "rating_lines"), scratch_path(spark, "digest-coratings"))
 
 
 def movie_digest_positional(spark, tables_dir):
     """Rating lines to history text and co-rating text with the original pairing."""
-    return digest.digest_positional(_t(spark, tables_dir, "rating_lines"), scratch_path(spark, "digest-positional"))
+    return digest.digest_positional(line_table(spark, tables_dir, "rating_lines"), scratch_path(spark, "digest-positional"))
 
 
 def movie_digest_from_histories(spark, tables_dir):
     """Saved history text to co-rating text with the original pairing."""
-    return digest.digest_from_histories(_t(spark, tables_dir, "history_lines"),
+    return digest.digest_from_histories(line_table(spark, tables_dir, "history_lines"),
                                         scratch_path(spark, "digest-from-histories"))
 
 
 def history_merge(spark, tables_dir):
     """Saved history text plus new rating lines to updated history text."""
-    return digest.merge_histories(_t(spark, tables_dir, "history_lines"), _t(spark, tables_dir, "rating_lines"),
+    return digest.merge_histories(line_table(spark, tables_dir, "history_lines"), line_table(spark, tables_dir, "rating_lines"),
                                   scratch_path(spark, "history-merge"))
 
 
 # --- scans and sinks -----------------------------------------------------
 
 def _scan(spark, tables_dir, table, parser, columns, label):
-    parsed = parser(_t(spark, tables_dir, table))
+    parsed = parser(line_table(spark, tables_dir, table))
     out = scratch_path(spark, label)
     quarantine_rows(parsed).write.parquet(f"{out}/quarantine")
     return valid_rows(parsed, columns)
@@ -131,18 +133,18 @@ def coratings_sink(spark, tables_dir):
     return saved
 
 
-def graph_state_sink(spark, tables_dir):
+def graph_state_sink(spark, tables_dir, start=START):
     """Typed edges to initial graph state text for N0, ordered by distance."""
     out = scratch_path(spark, "state-sink")
-    saved = save_table(graph_text.state_lines_of(_t(spark, tables_dir, "edges"), START), f"{out}/table")
+    saved = save_table(graph_text.state_lines_of(_t(spark, tables_dir, "edges"), start), f"{out}/table")
     write_sorted_text(saved, "line", [F.asc_nulls_last("dist"), F.asc("node")], f"{out}/text")
     return saved.select("node", "line")
 
 
-def shortest_paths_sink(spark, tables_dir):
+def shortest_paths_sink(spark, tables_dir, start=START):
     """Typed edges to the shortest-path report text from N0."""
     out = scratch_path(spark, "paths-sink")
-    result = graph_text.report_lines_of(P.shortest_paths(_t(spark, tables_dir, "edges"), START))
+    result = graph_text.report_lines_of(P.shortest_paths(_t(spark, tables_dir, "edges"), start))
     saved = save_table(result, f"{out}/table")
     write_sorted_text(saved, "line", [F.asc_nulls_last("dist"), F.asc("node")], f"{out}/text")
     return saved.select("node", "line")
@@ -240,67 +242,78 @@ def approx_corating_support(spark, tables_dir):
 
 # --- graph preparation ---------------------------------------------------
 
-def graph_state_prepare(spark, tables_dir):
+def graph_state_prepare(spark, tables_dir, start=START):
     """Raw edge lines to initial graph state text for N0."""
-    return graph_text.prepare_graph_state(_t(spark, tables_dir, "edge_lines"), scratch_path(spark, "state-prepare"), START)
+    return graph_text.prepare_graph_state(line_table(spark, tables_dir, "edge_lines"), scratch_path(spark, "state-prepare"), start)
 
 
-def shortest_path_report(spark, tables_dir):
+def shortest_path_report(spark, tables_dir, start=START):
     """Raw edge lines to the shortest-path report text from N0."""
-    return graph_text.shortest_path_report(_t(spark, tables_dir, "edge_lines"), scratch_path(spark, "path-report"), START)
+    return graph_text.shortest_path_report(line_table(spark, tables_dir, "edge_lines"), scratch_path(spark, "path-report"), start)
 
 
 def shortest_path_resume(spark, tables_dir):
     """Saved graph state text carried to the end as a shortest-path report."""
-    return graph_text.resume_shortest_paths(_t(spark, tables_dir, "state_lines"), scratch_path(spark, "path-resume"))
+    return graph_text.resume_shortest_paths(line_table(spark, tables_dir, "state_lines"), scratch_path(spark, "path-resume"))
+
+
+def relax_rounds_from_state(spark, tables_dir):
+    """Three more relaxation rounds on graph state saved between rounds."""
+    return graph_text.relax_saved_state(line_table(spark, tables_dir, "round_lines"), scratch_path(spark, "state-rounds"), 3)
+
+
+def graph_state_extend(spark, tables_dir):
+    """Newly arrived edges added to saved graph state text."""
+    return graph_text.extend_saved_state(line_table(spark, tables_dir, "round_lines"), _t(spark, tables_dir, "edges"),
+                                         scratch_path(spark, "state-extend"))
 
 
 def edge_tokens(spark, tables_dir):
-    return G.edge_tokens(_t(spark, tables_dir, "edge_lines"))
+    return G.edge_tokens(line_table(spark, tables_dir, "edge_lines"))
 
 
 def token_groups(spark, tables_dir):
-    return G.token_groups(_t(spark, tables_dir, "edge_lines"))
+    return G.token_groups(line_table(spark, tables_dir, "edge_lines"))
 
 
 def prefixed_vertices(spark, tables_dir):
-    return G.prefixed_vertices(_t(spark, tables_dir, "edge_lines"))
+    return G.prefixed_vertices(line_table(spark, tables_dir, "edge_lines"))
 
 
-def seeded_edges(spark, tables_dir):
-    return G.seeded_edges(_t(spark, tables_dir, "edges"), START)
+def seeded_edges(spark, tables_dir, start=START):
+    return G.seeded_edges(_t(spark, tables_dir, "edges"), start)
 
 
-def edge_endpoints(spark, tables_dir):
-    return G.edge_endpoints(_t(spark, tables_dir, "edges"), START)
+def edge_endpoints(spark, tables_dir, start=START):
+    return G.edge_endpoints(_t(spark, tables_dir, "edges"), start)
 
 
-def endpoint_union(spark, tables_dir):
-    return G.endpoint_union(_t(spark, tables_dir, "edges"), START)
+def endpoint_union(spark, tables_dir, start=START):
+    return G.endpoint_union(_t(spark, tables_dir, "edges"), start)
 
 
-def initial_distances(spark, tables_dir):
-    return G.initial_distances(_t(spark, tables_dir, "edges"), START)
+def initial_distances(spark, tables_dir, start=START):
+    return G.initial_distances(_t(spark, tables_dir, "edges"), start)
 
 
-def distinct_vertices(spark, tables_dir):
-    return G.distinct_vertices(_t(spark, tables_dir, "edges"), START)
+def distinct_vertices(spark, tables_dir, start=START):
+    return G.distinct_vertices(_t(spark, tables_dir, "edges"), start)
 
 
 def adjacency_lists(spark, tables_dir):
     return G.adjacency_lists(_t(spark, tables_dir, "edges"))
 
 
-def vertex_adjacency_join(spark, tables_dir):
-    return G.vertex_adjacency_join(_t(spark, tables_dir, "edges"), START)
+def vertex_adjacency_join(spark, tables_dir, start=START):
+    return G.vertex_adjacency_join(_t(spark, tables_dir, "edges"), start)
 
 
-def graph_state(spark, tables_dir):
-    return G.graph_state(_t(spark, tables_dir, "edges"), START)
+def graph_state(spark, tables_dir, start=START):
+    return G.graph_state(_t(spark, tables_dir, "edges"), start)
 
 
-def sort_by_distance(spark, tables_dir):
-    return G.sort_by_distance(_t(spark, tables_dir, "edges"), START)
+def sort_by_distance(spark, tables_dir, start=START):
+    return G.sort_by_distance(_t(spark, tables_dir, "edges"), start)
 
 
 def edges_validate(spark, tables_dir):
@@ -327,52 +340,52 @@ def sink_vertices(spark, tables_dir):
 
 # --- shortest paths and reachability -------------------------------------
 
-def relax_step(spark, tables_dir):
-    return P.relax_step(_t(spark, tables_dir, "edges"), START)
+def relax_step(spark, tables_dir, start=START):
+    return P.relax_step(_t(spark, tables_dir, "edges"), start)
 
 
-def hop_limited_distances(spark, tables_dir):
-    return P.hop_limited_distances(_t(spark, tables_dir, "edges"), START, k=5)
+def hop_limited_distances(spark, tables_dir, start=START):
+    return P.hop_limited_distances(_t(spark, tables_dir, "edges"), start, k=5)
 
 
-def shortest_distances(spark, tables_dir):
-    return P.shortest_distances(_t(spark, tables_dir, "edges"), START)
+def shortest_distances(spark, tables_dir, start=START):
+    return P.shortest_distances(_t(spark, tables_dir, "edges"), start)
 
 
-def shortest_paths(spark, tables_dir):
-    return P.shortest_paths(_t(spark, tables_dir, "edges"), START)
+def shortest_paths(spark, tables_dir, start=START):
+    return P.shortest_paths(_t(spark, tables_dir, "edges"), start)
 
 
-def shortest_path_tree(spark, tables_dir):
-    return P.shortest_path_tree(_t(spark, tables_dir, "edges"), START)
+def shortest_path_tree(spark, tables_dir, start=START):
+    return P.shortest_path_tree(_t(spark, tables_dir, "edges"), start)
 
 
-def negative_cycle_check(spark, tables_dir):
-    return P.negative_cycle_check(_t(spark, tables_dir, "edges"), START)
+def negative_cycle_check(spark, tables_dir, start=START):
+    return P.negative_cycle_check(_t(spark, tables_dir, "edges"), start)
 
 
 def multi_source_distances(spark, tables_dir):
     return P.multi_source_distances(_t(spark, tables_dir, "edges"), HUBS)
 
 
-def reachable_vertices(spark, tables_dir):
-    return P.reachable_vertices(_t(spark, tables_dir, "edges"), START)
+def reachable_vertices(spark, tables_dir, start=START):
+    return P.reachable_vertices(_t(spark, tables_dir, "edges"), start)
 
 
-def unreachable_vertices(spark, tables_dir):
-    return P.unreachable_vertices(_t(spark, tables_dir, "edges"), START)
+def unreachable_vertices(spark, tables_dir, start=START):
+    return P.unreachable_vertices(_t(spark, tables_dir, "edges"), start)
 
 
-def hop_distances(spark, tables_dir):
-    return P.hop_distances(_t(spark, tables_dir, "edges"), START)
+def hop_distances(spark, tables_dir, start=START):
+    return P.hop_distances(_t(spark, tables_dir, "edges"), start)
 
 
-def distance_histogram(spark, tables_dir):
-    return P.distance_histogram(_t(spark, tables_dir, "edges"), START)
+def distance_histogram(spark, tables_dir, start=START):
+    return P.distance_histogram(_t(spark, tables_dir, "edges"), start)
 
 
-def approx_distance_quantiles(spark, tables_dir):
-    return P.approx_distance_quantiles(_t(spark, tables_dir, "edges"), START)
+def approx_distance_quantiles(spark, tables_dir, start=START):
+    return P.approx_distance_quantiles(_t(spark, tables_dir, "edges"), start)
 
 
 # --- streams -------------------------------------------------------------
@@ -422,8 +435,8 @@ def daily_rating_counts_stream(spark, tables_dir):
     return SR.current_daily_counts(spark, out)
 
 
-def edge_stream_shortest_distances(spark, tables_dir):
+def edge_stream_shortest_distances(spark, tables_dir, start=START):
     """Shortest distances from N0 kept current as the edge list streams in."""
     out = scratch_path(spark, "stream-distances")
-    SE.maintain_distances(_stream(spark, tables_dir, "edges"), out, START)
+    SE.maintain_distances(_stream(spark, tables_dir, "edges"), out, start)
     return SE.current_distances(spark, out)

@@ -24,10 +24,12 @@ edges, then the least id list element by element.  Prefixes of optimal paths
 are optimal under this order, so keeping only the best candidate per vertex
 is exact.
 
-Negative cycles: without one, every improvement is a walk no worse than a
-simple path, so no distance can fall below the sum of all negative edge
-weights and no improving path repeats a vertex; seeing either proves a
-reachable negative cycle.  A round limit of the vertex count backs this up.
+Negative cycles: a cycle needs a negative edge into a vertex with out-edges;
+where there is none, nothing is checked.  Otherwise each vertex remembers from
+where it was last improved.  These parent links form a cycle only if it has
+negative total weight, and with a reachable negative cycle they soon do, so
+they are searched after 8, 16, 32, ... rounds.  An improving path that repeats
+a vertex, or a distance below the sum of all negative weights, proves one too.
 """
 
 from __future__ import annotations
@@ -44,8 +46,8 @@ from cograph.sources.tables import counted_edges
 BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
 # Least out-degree for a source to count as a hub, whatever the edge count.
 HUB_FLOOR = 10_000
-# Round from which the vertex count is fetched for the round-limit backstop.
-_BACKSTOP_FROM = 64
+# First round after which parent links are searched for a cycle; then at each power of two.
+_FIRST_CYCLE_SEARCH = 8
 
 
 class NegativeCycleError(RuntimeError):
@@ -115,6 +117,13 @@ class EdgeStore:
         return (F.broadcast(frontier.where(is_hub)).join(hub_edges, "src")
                 .unionByName(frontier.where(~is_hub).join(others, "src")))
 
+    def may_cycle(self) -> bool:
+        """Whether a negative edge leads to a vertex with out-edges, without which no negative cycle exists."""
+        if not self.negative_sum:
+            return False
+        into = self.base.where(F.col("w") < 0).select(F.col("dst").alias("src")).distinct()
+        return bool(into.join(self.base.select("src"), "src", "left_semi").head(1))
+
     def release(self) -> None:
         if self._layout is not None:
             self._layout[2].unpersist()
@@ -129,8 +138,9 @@ class _Mode:
     def extend(self) -> list[Column]:
         raise NotImplementedError
 
-    def order(self, prefix: str = "") -> Column:
-        raise NotImplementedError
+    def beats(self, new: Column) -> Column:
+        """Whether the candidate struct ``new`` replaces the ``_old_`` columns."""
+        return F.struct(*[new[f] for f in self.fields]) < F.struct(*[F.col("_old_" + f) for f in self.fields])
 
 
 class _DistMode(_Mode):
@@ -139,9 +149,6 @@ class _DistMode(_Mode):
     def extend(self):
         return [(F.col("dist") + F.col("w")).alias("dist")]
 
-    def order(self, prefix=""):
-        return F.col(prefix + "dist")
-
 
 class _PathMode(_Mode):
     fields = ["dist", "hops", "path"]
@@ -150,8 +157,12 @@ class _PathMode(_Mode):
         return [(F.col("dist") + F.col("w")).alias("dist"), (F.col("hops") + 1).alias("hops"),
                 F.concat(F.col("path"), F.array(F.col("dst"))).alias("path")]
 
-    def order(self, prefix=""):
-        return F.struct(*[F.col(prefix + f) for f in self.fields])
+
+class _StrictPathMode(_PathMode):
+    """Paths that only give way to a smaller distance, not to a shorter or lesser route of the same one."""
+
+    def beats(self, new):
+        return new["dist"] < F.col("_old_dist")
 
 
 class _SourceMode(_Mode):
@@ -160,8 +171,26 @@ class _SourceMode(_Mode):
     def extend(self):
         return [(F.col("dist") + F.col("w")).alias("dist"), F.col("source")]
 
-    def order(self, prefix=""):
-        return F.struct(*[F.col(prefix + f) for f in self.fields])
+
+def _has_parent_cycle(state: DataFrame, rows: int) -> bool:
+    """Whether following ``parent`` from some vertex of ``state`` never ends.
+
+    Pointer jumping: each step doubles the distance looked ahead and keeps
+    only vertices that have not run out of parents.
+    """
+    spark, root = state.sparkSession, scratch_path(state.sparkSession, "parents")
+    links = state.where(F.col("parent").isNotNull()).select("node", "parent")
+    ahead = 1
+    while ahead <= 2 * rows:
+        links.write.parquet(f"{root}/{ahead}")
+        links = spark.read.parquet(f"{root}/{ahead}")
+        if not links.head(1):
+            break
+        links = links.join(links.select(F.col("node").alias("parent"), F.col("parent").alias("_next")), "parent") \
+            .select("node", F.col("_next").alias("parent"))
+        ahead *= 2
+    remove_own_path(spark, root)
+    return ahead > 2 * rows
 
 
 def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode, *,
@@ -179,8 +208,9 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     root = scratch_path(spark, label)
     fields = mode.fields
     store = EdgeStore(wedges)
+    check_cycles = check_cycles and store.may_cycle()
     bound = store.negative_sum if check_cycles else None
-    n_vertices = None
+    kept = [*fields, "parent"] if check_cycles else fields
 
     def write_round(df: DataFrame, k: int) -> tuple[DataFrame, dict]:
         """Write round ``k``'s state; its frontier statistics come from the same job.
@@ -195,7 +225,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
         if "source" in fields:
             size = size + F.octet_length("source")
         probe = [F.count(F.when(fresh, 1)).alias("n"), F.min(F.when(fresh, F.col("dist"))).alias("low"),
-                 F.min("dist").alias("lowest"), F.sum(F.when(fresh, size)).alias("bytes")]
+                 F.min("dist").alias("lowest"), F.count(F.lit(1)).alias("rows"), F.sum(F.when(fresh, size)).alias("bytes")]
         if "path" in fields:
             repeats = fresh & (F.size(F.array_distinct("path")) < F.size("path"))
             probe.append(F.max(F.when(repeats, 1)).alias("rep"))
@@ -205,7 +235,8 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
 
     # Seeds marked inactive already hold settled values: they are state, not frontier.
     first = F.col("_active") if "_active" in seeds.columns else F.lit(True)
-    state, seed_stats = write_round(seeds.select("node", *fields, first.alias("_fresh")), 0)
+    parent = [F.lit(None).cast("string").alias("parent")] if check_cycles else []
+    state, seed_stats = write_round(seeds.select("node", *fields, *parent, first.alias("_fresh")), 0)
     frontier_rows, frontier_bytes = seed_stats["n"], seed_stats["bytes"] or 0
     if bound is not None:
         bound += min(int(seed_stats["lowest"] or 0), 0)
@@ -215,20 +246,20 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
     while frontier_rows > 0 and (max_rounds is None or rounds < max_rounds):
         rounds += 1
         frontier = state.where(F.col("_fresh")).select(F.col("node").alias("src"), *fields)
-        cand = store.join(frontier, frontier_bytes).select(F.col("dst").alias("node"), *mode.extend())
-        if len(fields) == 1:
+        came_from = [F.col("src").alias("parent")] if check_cycles else []
+        cand = store.join(frontier, frontier_bytes).select(F.col("dst").alias("node"), *mode.extend(), *came_from)
+        if len(kept) == 1:
             best = cand.groupBy("node").agg(F.min(fields[0]).alias("_c"))
-            new_value = {fields[0]: F.col("_c")}
+            new_value, beats = {fields[0]: F.col("_c")}, F.col("_c") < F.col("_old_dist")
         else:
-            best = cand.groupBy("node").agg(F.min(mode.order()).alias("_c"))
-            new_value = {f: F.col("_c")[f] for f in fields}
-        old = state.select("node", *[F.col(f).alias("_old_" + f) for f in fields])
+            best = cand.groupBy("node").agg(F.min(F.struct(*kept)).alias("_c"))
+            new_value, beats = {f: F.col("_c")[f] for f in kept}, mode.beats(F.col("_c"))
+        old = state.select("node", *[F.col(f).alias("_old_" + f) for f in kept])
         merged = old.join(best, "node", "full_outer")
-        old_order = mode.order("_old_")
-        better = F.col("_c").isNotNull() & (F.col("_old_dist").isNull() | (F.col("_c") < old_order))
+        better = F.col("_c").isNotNull() & (F.col("_old_dist").isNull() | beats)
         nxt = merged.select(
             "node",
-            *[F.when(better, new_value[f]).otherwise(F.col("_old_" + f)).alias(f) for f in fields],
+            *[F.when(better, new_value[f]).otherwise(F.col("_old_" + f)).alias(f) for f in kept],
             better.alias("_fresh"),
         )
         state, stats = write_round(nxt, rounds)
@@ -241,12 +272,7 @@ def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode
             if (stats["low"] is not None and stats["low"] < bound) or repeated:
                 cycle = True
                 break
-            # Backstop: without a negative cycle no improvement needs as many
-            # rounds as there are vertices.  Counted only once the rounds
-            # could come near that.
-            if rounds >= _BACKSTOP_FROM and n_vertices is None:
-                n_vertices = vertices(wedges.select("src", "dst", F.col("w").alias("weight"))).count()
-            if n_vertices is not None and rounds >= n_vertices:
+            if rounds >= _FIRST_CYCLE_SEARCH and rounds & (rounds - 1) == 0 and _has_parent_cycle(state, stats["rows"]):
                 cycle = True
                 break
     store.release()
@@ -326,6 +352,18 @@ def relax_step(edges: DataFrame, start: str = START) -> DataFrame:
     return hop_limited_distances(edges, start, k=1)
 
 
+def relax_rounds(edges: DataFrame, seeds: DataFrame, rounds: int) -> DataFrame:
+    """Apply ``rounds`` relaxation rounds to seed states ``(node, dist, hops, path)``.
+
+    In each round every reached vertex offers its distance plus the weight to
+    its targets; a vertex takes its least offer if that lowers its distance.
+    Returns the reached vertices.
+    """
+    state, _ = _relax(edges.sparkSession, least_weight_edges(edges), seeds, _StrictPathMode(), max_rounds=rounds,
+                      check_cycles=False, label="rounds")
+    return state.select("node", "dist", "path")
+
+
 def hop_limited_distances(edges: DataFrame, start: str = START, k: int = 5) -> DataFrame:
     """Least-weight walks of at most ``k`` edges from ``start`` (vertices may repeat)."""
     spark = edges.sparkSession

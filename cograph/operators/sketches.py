@@ -31,23 +31,23 @@ def _pair_entries(counts: DataFrame) -> DataFrame:
 def approx_corating_support(ratings: DataFrame, k: int = 100, seed_movies: int = 64) -> DataFrame:
     """The ``k`` heaviest movie pairs by co-rating entries, without pairing every movie.
 
-    A pair's entries are ``sum_u c_ua * c_ub``, at most ``R_a * C`` where
-    ``R_a`` is movie a's row count and ``C`` the largest count one user has
-    for one movie.  Exact counts among the ``seed_movies`` most-rated movies
-    give a lower bound ``L`` on the k-th largest pair count; only movies with
-    ``R * C >= L`` can be in a top pair, so pairs are built among those
-    alone.  The returned counts are exact.
+    A pair's entries are ``sum_u c_ua * c_ub``, at most ``sum_u c_ua * t_u``
+    where ``t_u`` is the largest count user ``u`` has for one movie.  Exact
+    counts among the ``seed_movies`` most-rated movies give a lower bound on
+    the k-th largest pair count; only movies whose own bound reaches it can be
+    in a top pair, so pairs are built among those alone.  The returned counts
+    are exact.
     """
     counts = save_table(counted_ratings(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c")),
                         scratch_path(ratings.sparkSession, "user-movie-counts"))
-    per_movie = counts.groupBy("movie_id").agg(F.sum("c").alias("rows"), F.max("c").alias("top"))
-    stats = per_movie.agg(F.max("top").alias("c_max")).first()
-    c_max = int(stats["c_max"] or 0)
+    most = counts.groupBy("user_id").agg(F.max("c").alias("t"))
+    per_movie = counts.join(most, "user_id").groupBy("movie_id").agg(
+        F.sum("c").alias("rows"), F.sum(F.col("c") * F.col("t")).alias("bound"))
     seeds = per_movie.orderBy(F.desc("rows"), "movie_id").limit(seed_movies).select("movie_id")
     seed_pairs = _pair_entries(counts.join(F.broadcast(seeds), "movie_id", "left_semi"))
     kth = seed_pairs.orderBy(F.desc("c")).limit(k).agg(F.min("c").alias("low"), F.count(F.lit(1)).alias("n")).first()
     low = int(kth["low"]) if kth["n"] == k else 0
-    candidates = per_movie.where(F.col("rows") * F.lit(c_max) >= F.lit(low)).select("movie_id")
+    candidates = per_movie.where(F.col("bound") >= F.lit(low)).select("movie_id")
     exact = _pair_entries(counts.join(candidates, "movie_id", "left_semi"))
     top = exact.orderBy(F.desc("c"), "movie_a", "movie_b").limit(k)
     out = top.select("movie_a", "movie_b", F.col("c").cast("double").alias("est_entries"))

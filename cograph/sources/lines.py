@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cograph.functions.text import INT_TOKEN, NO_DISTANCE, int32_field, int64_digits
+from cograph.functions.text import INT_TOKEN, NO_DISTANCE, int32_field
 
 LINE_COLUMNS = ["path", "offset", "line"]
 
@@ -95,35 +95,37 @@ def parse_history_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-_STATE = r"(?s)\A([^,]*),([0-9]+)\.([^|]*)\|(.*);\z"
-_ROUTE = r"\A([^-]+(-[^-]+)*)?\z"
-_ADJ_ENTRY = r"\(([^,]*),([+-]?[0-9]+)\)"
-_ADJ = r"\A(" + _ADJ_ENTRY + r"(, " + _ADJ_ENTRY + r")*)?\z"
+_STATE = r"(?s)\A([^,]*),(-?[0-9]+)\.([^|]*)\|(.*);\z"
+_ADJ_ENTRY = r"\A\(([^,]*),([+-]?[0-9]+)\)\z"
 
 
-def parse_state_lines(lines: DataFrame) -> DataFrame:
+def parse_state_lines(lines: DataFrame, signed: bool = False) -> DataFrame:
     """``node,dist.path|(dst,w), (dst,w);`` -- saved graph state.
 
     ``node`` is the text before the first comma, ``dist`` digits within 64
     bits (2147483647 means no distance and becomes NULL), ``path`` empty or
     ids joined by ``-``, the adjacency empty or ``(dst,weight)`` entries
-    joined by ``, ``.  Lines cut off mid-way are malformed.
+    joined by ``, ``.  Lines cut off mid-way are malformed.  With ``signed`` a
+    distance may be negative, as in the state of a run over negative weights.
+
+    Lists are split first and checked entry by entry: one pattern over a whole
+    list would recurse once per entry and overflow the stack at a hub vertex.
     """
     shaped = F.col("line").rlike(_STATE)
     dist_text = F.regexp_extract("line", _STATE, 2)
     route_text = F.regexp_extract("line", _STATE, 3)
     adj_text = F.regexp_extract("line", _STATE, 4)
-    dist = int64_digits(dist_text)
-    dsts = F.regexp_extract_all(adj_text, F.lit(_ADJ_ENTRY), 1)
-    weights = F.transform(F.regexp_extract_all(adj_text, F.lit(_ADJ_ENTRY), 2), lambda w: int32_field(w))
-    adj = F.zip_with(dsts, weights, lambda d, w: F.struct(d.alias("dst"), w.alias("weight")))
-    route = F.when(route_text == "", F.array().cast("array<string>")).otherwise(F.split(route_text, "-", -1))
+    dist = F.when(F.lit(signed) | ~dist_text.startswith("-"), dist_text.try_cast("bigint"))
+    listed = lambda text, sep: F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, sep, -1))
+    route, entries = listed(route_text, "-"), listed(adj_text, ", ")
+    adj = F.transform(entries, lambda e: F.struct(
+        F.regexp_extract(e, _ADJ_ENTRY, 1).alias("dst"), int32_field(F.regexp_extract(e, _ADJ_ENTRY, 2)).alias("weight")))
     reason = (
         F.when(~shaped, F.lit("not_a_state_line"))
-        .when(dist.isNull(), F.lit("distance_beyond_64_bits"))
-        .when(~route_text.rlike(_ROUTE), F.lit("malformed_route"))
-        .when(~adj_text.rlike(_ADJ), F.lit("malformed_adjacency"))
-        .when(~F.forall(weights, lambda w: w.isNotNull()), F.lit("weight_beyond_32_bits"))
+        .when(dist.isNull(), F.lit("malformed_distance"))
+        .when(F.exists(route, lambda v: v == ""), F.lit("malformed_route"))
+        .when(~F.forall(entries, lambda e: e.rlike(_ADJ_ENTRY)), F.lit("malformed_adjacency"))
+        .when(F.exists(adj, lambda e: e["weight"].isNull()), F.lit("weight_beyond_32_bits"))
     )
     ok = reason.isNull()
     return lines.select(

@@ -1,8 +1,7 @@
 """Reading raw text files as lines and writing text outputs.
 
 ``read_text_lines`` turns files on disk into the ``(path, offset, line)``
-shape the parsers take.  Each file is read whole by one task (text files are
-the unit the writers produce), split on newlines, and given byte offsets.
+shape the parsers take; large files are read in several pieces at once.
 
 ``write_sorted_text`` writes one text line per row in a global order: a range
 partitioned sort, so part files hold consecutive key ranges and are named in
@@ -16,13 +15,37 @@ from pyspark.sql import functions as F
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` with its file and byte offset.
+    """Every line of the text files under ``path``, subfolders included, with its file and byte offset.
 
-    Offsets count UTF-8 bytes and one newline byte per line, so a carriage
-    return before the newline stays part of the line.
+    ``path`` of a row is the file's name relative to the folder.  Only a
+    newline byte ends a line, so a carriage return before it stays part of the
+    line.  A line belongs to the split in which it begins; its offset is the
+    bytes of all earlier splits of the file plus those of earlier lines in its
+    own, so the result does not depend on how files are split.
     """
-    files = spark.read.text(path, wholetext=True).select(F.input_file_name().alias("path"), "value")
-    return split_file_lines(files)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getRawPath()
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+             .select(file.alias("file"), start.alias("start"), F.monotonically_increasing_id().alias("row"),
+                     (F.octet_length("value") + 1).alias("size"), F.col("value").alias("line")))
+    earlier = lambda w: F.coalesce(F.sum("size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    splits = (lines.groupBy("file", "start").agg(F.sum("size").alias("size"))
+              .select("file", "start", earlier(Window.partitionBy("file").orderBy("start")).alias("before")))
+    placed = lines.withColumn("inside", earlier(Window.partitionBy("file", "start").orderBy("row")))
+    name = F.expr("substring(file, locate(root, file) + length(root) + 1)")
+    return (placed.join(splits, ["file", "start"]).withColumn("root", F.lit(root.rstrip("/")))
+            .select(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("path"),
+                    (F.col("before") + F.col("inside")).cast("bigint").alias("offset"), "line"))
+
+
+def line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The lines called ``name`` in a folder: the table ``<name>.parquet``, or else the text files in ``<name>/``."""
+    table = f"{tables_dir.rstrip('/')}/{name}"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parquet = hadoop.Path(f"{table}.parquet")
+    if parquet.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(parquet):
+        return spark.read.parquet(f"{table}.parquet")
+    return read_text_lines(spark, table)
 
 
 def split_file_lines(files: DataFrame) -> DataFrame:
