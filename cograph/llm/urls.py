@@ -63,20 +63,29 @@ def url_tokens() -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: ~t.rlike(r":([0-9]+([.][a-z]+)?)?\z")))
 
 
+def matches(rows: DataFrame, keys: list[str], rules: DataFrame) -> DataFrame:
+    """(keys, held, needed): for each distinct row with ``tokens`` the rules all of whose tokens it holds.
+
+    ``held`` is the row's number of tokens, ``needed`` the rule's.
+    """
+    index = rules.select("rule_no", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
+    found = (rows.select(*keys, "tokens").distinct()
+             .select(*keys, F.size("tokens").alias("held"), F.explode("tokens").alias("token")).join(index, "token"))
+    return (found.groupBy(*keys, "held", "rule_no", "needed").agg(F.count(F.lit(1)).alias("met"))
+            .where("met = needed").select(*keys, "held", "needed"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """(rule_no, tokens): token combinations that go with a block, from (tokens, verdict)."""
+    """(rule_no, tokens): token combinations that go with a block, from (tokens, verdict).
+
+    A combination that contains another one would add nothing and is left out.
+    """
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), F.col("verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where(F.col("consequent")[0] == _VERDICT + BLOCK).select(
-        F.monotonically_increasing_id().alias("rule_no"), F.col("antecedent").alias("tokens"))
-
-
-def matching(pages: DataFrame, mined: DataFrame) -> DataFrame:
-    """The distinct (page_id, url) of ``pages`` that hold all tokens of some mined rule."""
-    index = mined.select("rule_no", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
-    found = pages.select("page_id", "url", "tokens").distinct().select("page_id", "url", F.explode("tokens").alias("token")).join(index, "token")
-    return (found.groupBy("page_id", "url", "rule_no").agg(F.count(F.lit(1)).alias("held"), F.first("needed").alias("needed"))
-            .where("held = needed").select("page_id", "url").distinct())
+    rules = model.associationRules.where(F.col("consequent")[0] == _VERDICT + BLOCK).select(
+        F.xxhash64(F.array_sort("antecedent")).alias("rule_no"), F.col("antecedent").alias("tokens"))
+    rules = save_table(rules, scratch_path(labelled.sparkSession, "url-rules"))
+    return rules.join(matches(rules, ["rule_no"], rules).where("needed < held"), "rule_no", "left_anti")
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -90,9 +99,9 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path")).select(
         "*", given_rule(rules).alias("given"), url_tokens().alias("tokens"))
     parsed = save_table(parsed, scratch_path(pages.sparkSession, "urls"))
-    mined = save_table(mine_rules(parsed.where("given is not null").select("tokens", "given.verdict")),
-                       scratch_path(pages.sparkSession, "url-rules"))
-    blocked = matching(parsed.where("given is null"), mined).withColumn("mined", F.lit(BLOCK))
+    mined = mine_rules(parsed.where("given is not null").select("tokens", "given.verdict"))
+    blocked = (matches(parsed.where("given is null"), ["page_id", "url"], mined)
+               .select("page_id", "url", F.lit(BLOCK).alias("mined")).distinct())
     return parsed.join(blocked, ["page_id", "url"], "left").select(
         "page_id", "host", "path", "given.rule", F.coalesce("given.verdict", "mined", F.lit(ALLOW)).alias("verdict"))
 

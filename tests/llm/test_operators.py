@@ -231,7 +231,10 @@ def test_urls_are_judged_by_longest_rule_then_mined_ones(spark):
     assert [r["verdict"] for r in got][:9] == ["allow", "block", "allow", "allow", "allow", "allow", "block", "allow", "allow"]
     mined = spark.createDataFrame([(1, ["host:bad", "path:en"])], "rule_no long, tokens array<string>")
     pages = spark.createDataFrame([(1, "u", ["host:bad", "path:en", "z"]), (2, "v", ["host:bad"])], "page_id long, url string, tokens array<string>")
-    assert [r["page_id"] for r in urls.matching(pages, mined).collect()] == [1]
+    assert [tuple(r) for r in urls.matches(pages, ["page_id"], mined).collect()] == [(1, 3, 2)]
+    labelled = [(["host:bad", "path:en"], "block")] * 9 + [(["host:good", "path:en"], "allow")] * 9
+    rules = urls.mine_rules(spark.createDataFrame(labelled, "tokens array<string>, verdict string"))
+    assert [r["tokens"] for r in rules.collect()] == [["host:bad"]]
 
 
 def test_empty_tables_give_empty_results(spark, docs):
