@@ -85,7 +85,8 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     rules = model.associationRules.where(F.col("consequent")[0] == _VERDICT + BLOCK).select(
         F.xxhash64(F.array_sort("antecedent")).alias("rule_no"), F.col("antecedent").alias("tokens"))
     rules = save_table(rules, scratch_path(labelled.sparkSession, "url-rules"))
-    return rules.join(matches(rules, ["rule_no"], rules).where("needed < held"), "rule_no", "left_anti")
+    wider = matches(rules.withColumnRenamed("rule_no", "wider"), ["wider"], rules).where("needed < held")
+    return rules.join(wider, F.col("rule_no") == F.col("wider"), "left_anti")
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
