@@ -81,6 +81,12 @@ def history_merge(spark, tables_dir):
                                   scratch_path(spark, "history-merge"))
 
 
+def corating_increment(spark, tables_dir):
+    """The co-rating entries that new rating lines add to saved histories."""
+    return digest.corating_increment(line_table(spark, tables_dir, "history_lines"), line_table(spark, tables_dir, "rating_lines"),
+                                     scratch_path(spark, "corating-increment"))
+
+
 # --- scans and sinks -----------------------------------------------------
 
 def _scan(spark, tables_dir, table, parser, columns, label):

@@ -29,8 +29,8 @@ def test_top10_matches_brute_force(spark, small):
     cos = [(r.movie_a, r.movie_b, r.cosine) for r in S.item_cosine_similarity(ratings).collect()]
     nbrs = defaultdict(list)
     for a, b, c in cos:
-        nbrs[a].append((-c, b))
-        nbrs[b].append((-c, a))
+        nbrs[a].append((-round(c, 12), b))
+        nbrs[b].append((-round(c, 12), a))
     expected = {(m, i + 1): n for m, lst in nbrs.items() for i, (_, n) in enumerate(sorted(lst)[:10])}
     got = {(r.movie_id, r["rank"]): r.neighbour_id for r in S.similar_items_top10(ratings).collect()}
     assert got == expected

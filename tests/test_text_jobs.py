@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from cograph import jobs
 from cograph.operators import paths
+from cograph.operators.ratings import corating_lists_from_pairs, pairs_from_rows
 from cograph.operators.similarity import similar_items_top10
 from cograph.operators.sketches import approx_corating_support
 from cograph.plans import digest, graph_text
 from cograph.session import work_root
-from cograph.sources.lines import parse_state_lines
+from cograph.sources.lines import parse_history_lines, parse_state_lines
 from cograph.sources.tables import read_table
 from cograph.sources.text_files import read_text_lines
 
@@ -61,6 +62,18 @@ def test_merged_histories_keep_ids_with_separators(spark, scratch):
     assert written(f"{scratch}/m/histories") == ["u,0\t[m1,2]", "u1\t[m1,3, m2,5]"]
 
 
+def test_increment_completes_the_saved_pairs(spark, scratch):
+    saved = ["u1\t[m1,3, m2,5, m2,5]", "u2\t[m3,1, m4,2]", "u3\t[m1,1]"]
+    new = ["u1::m0::1", "u1::m2::4", "u1::m3::2", "u3::m2::1", "u3::m1::9", "u4::m1::1"]
+    entries = lambda df: sorted((r["movie_a"], r["movie_b"], *x) for r in df.collect() for x in r["raters"])
+    merged = digest.merge_histories(lines_of(spark, saved), lines_of(spark, new), f"{scratch}/m")
+    pairs = lambda hist: corating_lists_from_pairs(pairs_from_rows(hist.select("user_id", F.inline("history"))))
+    before = pairs(parse_history_lines(lines_of(spark, saved)))
+    added = digest.corating_increment(lines_of(spark, saved), lines_of(spark, new), f"{scratch}/i")
+    assert sorted(entries(before) + entries(added)) == entries(pairs(merged))
+    assert written(f"{scratch}/i/coratings")[0] == "(m0,m1)\t[(u1,1,3)]"
+
+
 def test_state_lines_of_any_length_parse(spark):
     adj = ", ".join(f"(N{i},{i})" for i in range(100_000))
     route = "-".join(f"N{i}" for i in range(10_000))
