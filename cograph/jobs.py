@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from cograph.functions.order import with_ordinal
 from cograph.functions.text import render_coratings, render_history
+from cograph.operators import components as C
 from cograph.operators import graph as G
 from cograph.operators import paths as P
 from cograph.operators import quality as Q
 from cograph.operators import ratings as R
+from cograph.operators import recommend as M
 from cograph.operators import similarity as S
 from cograph.operators import sketches as K
 from cograph.plans import digest, graph_text
@@ -238,6 +240,11 @@ def rating_factor_model(spark, tables_dir):
     return S.rating_factor_model(_t(spark, tables_dir, "ratings"))
 
 
+def movie_recommendations(spark, tables_dir):
+    """Ten movies for every user that they have not rated, from what the same people like."""
+    return M.movie_recommendations(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+
+
 def approx_movie_raters(spark, tables_dir):
     return K.approx_movie_raters(_t(spark, tables_dir, "ratings"))
 
@@ -386,6 +393,11 @@ def hop_distances(spark, tables_dir, start=START):
     return P.hop_distances(_t(spark, tables_dir, "edges"), start)
 
 
+def strong_components(spark, tables_dir):
+    """Groups of vertices that can reach each other in both directions."""
+    return C.strong_components(_t(spark, tables_dir, "edges"))
+
+
 def distance_histogram(spark, tables_dir, start=START):
     return P.distance_histogram(_t(spark, tables_dir, "edges"), start)
 

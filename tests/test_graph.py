@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from cograph.operators import graph as G
+from cograph.operators.components import strong_components
 from cograph.plans import graph_text as GT
 from cograph.sources.tables import read_table
 from tests.conftest import assert_same
@@ -86,3 +89,22 @@ def test_java_split_rules(spark):
         got.setdefault(r.offset, []).append((r.position, r.token))
     assert {k: [t for _, t in sorted(v)] for k, v in got.items()} == {
         0: [""], 2: ["a", "b"], 3: ["a", "b", "\r"], 4: ["", "a"]}
+
+
+def test_strong_components_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = [(f"n{rng.randrange(60)}", f"n{rng.randrange(60)}", 1) for _ in range(75)]
+    rows += [(f"c{i}", f"c{(i + 1) % 12}", 1) for i in range(12)] + [("c3", "n1", 0), ("own", "own", 2), ("own", None, 2), ("gone", "n1", None)]
+    reach = {v: {v} for a, b, w in rows if b and w is not None for v in (a, b)}
+    for _ in reach:
+        for a, b, w in rows:
+            if b and w is not None:
+                reach[a] |= reach[b]
+    want = {}
+    for v in reach:
+        own = [w for w in reach[v] if v in reach[w]]
+        want[v] = (min(own), len(own))
+    edges = spark.createDataFrame(rows, "src string, dst string, weight int")
+    assert {r.node: (r.component, r.size) for r in strong_components(edges).collect()} == want
+    assert len({c for c, n in want.values() if n > 1}) > 1
+    assert strong_components(edges.limit(0)).count() == 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cograph.functions.order import with_ordinal
 from cograph.operators import quality as Q
+from cograph.operators import recommend as M
 from cograph.operators import similarity as S
 from cograph.operators import sketches as K
 from cograph.sources.tables import read_table
@@ -36,6 +37,19 @@ def test_top10_matches_brute_force(spark, small):
     assert got == expected
 
 
+def test_recommendations_match_sql(spark, odd):
+    got = M.movie_recommendations(read_table(spark, odd, "ratings"), read_table(spark, odd, "movies"))
+    assert_same(got, M.MOVIE_RECOMMENDATIONS_SQL, odd)
+
+
+def test_recommendations_come_from_shared_likes(spark):
+    # Made-up log: three users like A and B, so who likes A gets B, unless they know it.
+    likes = [(u, m, 5) for u in "xyz" for m in "AB"] + [("p", "A", 4), ("q", "A", 4), ("q", "B", 1), ("r", "A", 3), ("s", "A", 5), ("s", "B", None)]
+    ratings = spark.createDataFrame(likes, "user_id string, movie_id string, rating int")
+    movies = spark.createDataFrame([("A", "a"), ("B", None)], "movie_id string, title string")
+    assert [tuple(r) for r in M.movie_recommendations(ratings, movies).collect()] == [("p", 1, "B", None, 1)]
+
+
 def test_knn_prediction_quality(spark, data_root):
     ratings = read_table(spark, f"{data_root}/sf0.01", "ratings")
     pred = S.item_knn_rating_prediction(ratings)
