@@ -1,45 +1,42 @@
 """Tables kept current from the rating log read as a stream.
 
-* histories: each batch appends its counted rows to a log partitioned by a
-  user bucket, rebuilds the complete history of every user the batch
-  touched (reading only the touched buckets) and appends those rows to a
-  change table; the current table is the latest change per user.
-* co-rating support: each batch pairs its new rows with the same users'
-  earlier rows (from the log) and appends per-pair deltas of entries and
-  distinct users; the current table sums the deltas.
+* histories: a streaming aggregation holds every user's history in its state;
+  each batch emits the users it touched, whose rows go to a table of changes.
+  The current table is the latest change per user.
+* co-rating support: the state holds every user's movies with their counts.
+  A touched user's movies, before and after the batch, give the deltas of
+  entries and distinct users per pair; the current table sums the deltas.
 * daily counts: each batch appends per-day counts of on-time and late rows
   and the late rows themselves.
 
-All writes replace the batch's own partition, so replays are harmless.
+A batch thus reads its own rows and the state of the users in them, never the
+log of earlier rows.  All writes replace the batch's own partition, so replays
+are harmless, and changes are folded as they grow.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cograph.operators.ratings import histories_from_entries, user_self_pairs
+from cograph.operators.ratings import user_self_pairs
 from cograph.sources.tables import counted_ratings
-from cograph.streaming.batches import BATCH, batch_ids, read_batches, run_to_end, write_batch
+from cograph.streaming.batches import BATCH, fold_changes, read_batches, read_changes, run_to_end, write_batch
 
-# Hash buckets of user ids in the row logs; a batch reads only the buckets it touches.
-USER_BUCKETS = 64
 # Rows arriving more than this many seconds after they were rated are late.
 LATE_AFTER_SECONDS = 2 * 24 * 3600
+_HISTORIES = "user_id string, history array<struct<movie_id:string,rating:int>>, n_ratings bigint"
+_DELTAS = "movie_a string, movie_b string, d_entries bigint, d_users bigint"
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int").alias("bucket")
-
-
-def _touched_buckets(rows: DataFrame) -> list[int]:
-    # At most USER_BUCKETS small integers reach the driver.
-    return [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-
-
-def _start(stream: DataFrame, handle, checkpoint: str, trigger: dict | None):
-    writer = stream.writeStream.foreachBatch(handle)
+def _start(stream: DataFrame, handle, checkpoint: str, trigger: dict | None, mode: str = "append"):
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     if trigger:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     return run_to_end(writer, checkpoint)
@@ -47,33 +44,40 @@ def _start(stream: DataFrame, handle, checkpoint: str, trigger: dict | None):
 
 def maintain_histories(ratings: DataFrame, out_dir: str, trigger: dict | None = None):
     """Keep ``<out>/changes`` (user histories, upserted per batch) current."""
-    log, changes = f"{out_dir}/log", f"{out_dir}/changes"
+    changes = f"{out_dir}/changes"
+    histories = (counted_ratings(ratings).groupBy("user_id")
+                 .agg(F.sort_array(F.collect_list(F.struct("movie_id", "rating"))).alias("history"))
+                 .withColumn("n_ratings", F.size("history").cast("bigint")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = counted_ratings(batch).select("user_id", "movie_id", "rating", _bucket()).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        write_batch(rows, log, batch_id, ["bucket"])
-        touched = _touched_buckets(rows)
-        if touched:
-            users = rows.select("user_id").distinct()
-            history_rows = (read_batches(spark, log, "user_id string, movie_id string, rating int, bucket int")
-                            .where(F.col("bucket").isin(touched) & (F.col(BATCH) <= batch_id))
-                            .join(users, "user_id", "left_semi"))
-            write_batch(histories_from_entries(history_rows), changes, batch_id)
-        rows.unpersist()
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        write_batch(touched, changes, batch_id)
+        fold_changes(touched.sparkSession, changes, batch_id, _HISTORIES, _latest_histories)
 
-    return _start(ratings, handle, f"{out_dir}/_checkpoint", trigger)
+    return _start(histories, handle, f"{out_dir}/_checkpoint", trigger, "update")
 
 
-def current_histories(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The history table: each user's latest upserted row."""
-    changes = read_batches(spark, f"{out_dir}/changes",
-                           "user_id string, history array<struct<movie_id:string,rating:int>>, n_ratings bigint")
+def _latest_histories(changes: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("history", "n_ratings"), F.col(BATCH)).alias("h")
     return changes.groupBy("user_id").agg(latest).select("user_id", "h.history", "h.n_ratings")
 
 
+def current_histories(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The history table: each user's latest upserted row."""
+    return _latest_histories(read_changes(spark, f"{out_dir}/changes", _HISTORIES))
+
+
+def _count_movies(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All movies of a user with their counts before (c0) and after (c1) the batch; the catalog bounds them."""
+    before = dict(zip(*state.get)) if state.exists else {}
+    new = Counter()
+    for part in parts:
+        new.update(part["movie_id"])
+    after = Counter(before) + new
+    state.update((list(after), list(after.values())))
+    yield pd.DataFrame({"user_id": key[0], "movie_id": list(after), "c0": [before.get(m, 0) for m in after],
+                        "c1": list(after.values()), "fresh": [m in new for m in after]})
+
+
 def maintain_corating_support(ratings: DataFrame, out_dir: str, trigger: dict | None = None):
     """Keep per-pair co-rating deltas current; see ``current_corating_support``.
 
@@ -82,48 +86,33 @@ def maintain_corating_support(ratings: DataFrame, out_dir: str, trigger: dict |
     one of ``c_a``, ``c_b`` was 0.  Only pairs touching a movie the batch
     changed are formed.
     """
-    log, deltas = f"{out_dir}/log", f"{out_dir}/deltas"
+    deltas = f"{out_dir}/deltas"
+    counts = (counted_ratings(ratings).select("user_id", "movie_id").groupBy("user_id").applyInPandasWithState(
+        _count_movies, "user_id string, movie_id string, c0 long, c1 long, fresh boolean",
+        "movies array<string>, counts array<long>", "update", GroupStateTimeout.NoTimeout))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = (counted_ratings(batch).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("d"))
-               .select("user_id", "movie_id", "d", _bucket()).persist(StorageLevel.MEMORY_AND_DISK))
-        touched = _touched_buckets(new)
-        if touched:
-            fresh_rows = new.select("user_id", "movie_id", "d")
-            if any(b < batch_id for b in batch_ids(spark, log)):
-                users = new.select("user_id").distinct()
-                old = (read_batches(spark, log, "user_id string, movie_id string, c long, bucket int", before=batch_id)
-                       .where(F.col("bucket").isin(touched))
-                       .join(users, "user_id", "left_semi")
-                       .groupBy("user_id", "movie_id").agg(F.sum("c").alias("c0")))
-                fresh_rows = old.join(fresh_rows, ["user_id", "movie_id"], "full_outer")
-            else:
-                fresh_rows = fresh_rows.withColumn("c0", F.lit(None).cast("long"))
-            merged = fresh_rows.select(
-                "user_id", "movie_id",
-                F.coalesce("c0", F.lit(0)).cast("long").alias("c0"),
-                (F.coalesce("c0", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("c1"),
-                F.col("d").isNotNull().alias("fresh"))
-            pairs = user_self_pairs(merged, ["movie_id", "c0", "c1", "fresh"],
-                                    lambda a, b: (a["movie_id"] < b["movie_id"]) & (a["fresh"] | b["fresh"]))
-            delta = (pairs.groupBy(F.col("a_movie_id").alias("movie_a"), F.col("b_movie_id").alias("movie_b"))
-                     .agg(F.sum(F.col("a_c1") * F.col("b_c1") - F.col("a_c0") * F.col("b_c0")).alias("d_entries"),
-                          F.sum(F.when((F.col("a_c0") == 0) | (F.col("b_c0") == 0), 1).otherwise(0)).alias("d_users")))
-            write_batch(delta, deltas, batch_id)
-        write_batch(new.select("user_id", "movie_id", F.col("d").alias("c"), "bucket"), log, batch_id, ["bucket"])
-        new.unpersist()
+    def handle(touched: DataFrame, batch_id: int) -> None:
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = user_self_pairs(touched, ["movie_id", "c0", "c1", "fresh"],
+                                lambda a, b: (a["movie_id"] < b["movie_id"]) & (a["fresh"] | b["fresh"]))
+        delta = (pairs.groupBy(F.col("a_movie_id").alias("movie_a"), F.col("b_movie_id").alias("movie_b"))
+                 .agg(F.sum(F.col("a_c1") * F.col("b_c1") - F.col("a_c0") * F.col("b_c0")).alias("d_entries"),
+                      F.count_if((F.col("a_c0") == 0) | (F.col("b_c0") == 0)).alias("d_users")))
+        write_batch(delta, deltas, batch_id)
+        touched.unpersist()
+        fold_changes(touched.sparkSession, deltas, batch_id, _DELTAS, _summed)
 
-    return _start(ratings, handle, f"{out_dir}/_checkpoint", trigger)
+    return _start(counts, handle, f"{out_dir}/_checkpoint", trigger, "update")
+
+
+def _summed(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("movie_a", "movie_b").agg(F.sum("d_entries").alias("d_entries"), F.sum("d_users").alias("d_users"))
 
 
 def current_corating_support(spark: SparkSession, out_dir: str) -> DataFrame:
     """The pair table: distinct users and entries per movie pair so far."""
-    deltas = read_batches(spark, f"{out_dir}/deltas",
-                          "movie_a string, movie_b string, d_entries bigint, d_users bigint")
-    return (deltas.groupBy("movie_a", "movie_b")
-            .agg(F.sum("d_users").cast("bigint").alias("n_users"), F.sum("d_entries").cast("bigint").alias("n_entries"))
-            .where(F.col("n_entries") > 0))
+    return _summed(read_changes(spark, f"{out_dir}/deltas", _DELTAS)).select(
+        "movie_a", "movie_b", F.col("d_users").alias("n_users"), F.col("d_entries").alias("n_entries"))
 
 
 def maintain_daily_counts(ratings: DataFrame, out_dir: str, trigger: dict | None = None):

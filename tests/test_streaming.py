@@ -8,6 +8,7 @@ import pytest
 from cograph.operators import paths as P
 from cograph.operators import ratings as R
 from cograph.sources import lines as L
+from cograph.streaming import batches
 from cograph.streaming import edges as SE
 from cograph.streaming import ingest
 from cograph.streaming import ratings as SR
@@ -55,16 +56,42 @@ def test_replayed_batch_is_not_counted_twice(spark, small, scratch):
     assert table.count() == L.valid_rows(L.parse_edge_lines(lines), ingest.EDGE_COLUMNS).count()
 
 
-def test_stream_histories(spark, odd, scratch):
+@pytest.fixture(params=[8, 2])
+def fold_after(request, monkeypatch):
+    """Changes as they are, and folded on the way."""
+    monkeypatch.setattr(batches, "FOLD_AFTER", request.param)
+    return request.param
+
+
+def test_stream_histories(spark, odd, scratch, fold_after):
     out = _run_twice(spark, f"{odd}/ratings.parquet", scratch, SR.maintain_histories)
     assert_same(SR.current_histories(spark, out), R.USER_HISTORIES_SQL, odd)
 
 
-def test_stream_corating_support(spark, odd, scratch):
+def test_stream_corating_support(spark, odd, scratch, fold_after):
     out = _run_twice(spark, f"{odd}/ratings.parquet", scratch, SR.maintain_corating_support, parts=6)
+    assert bool(batches.batch_ids(spark, f"{out}/deltas-folded", finished=True)) == (fold_after == 2)
     assert_same(SR.current_corating_support(spark, out), R.CORATING_SUPPORT_SQL, odd)
 
 
+def test_small_batch_reads_only_its_own_rows(spark, small, scratch):
+    """A second batch of one row changes one user, though no earlier input or log can be read any more."""
+    import os
+    landing, ratings = f"{scratch}/landing", pq.read_table(f"{small}/ratings.parquet").select(["user_id", "movie_id", "rating"]).drop_null()
+    os.makedirs(landing)
+    pq.write_table(ratings, f"{landing}/a.parquet")
+    stream = lambda: spark.readStream.schema("user_id string, movie_id string, rating int").parquet(landing)
+    SR.maintain_histories(stream(), f"{scratch}/out")
+    before = SR.current_histories(spark, f"{scratch}/out").count()
+    os.remove(f"{landing}/a.parquet")
+    pq.write_table(ratings.slice(0, 1), f"{landing}/b.parquet")
+    SR.maintain_histories(stream(), f"{scratch}/out")
+    changed = spark.read.parquet(f"{scratch}/out/changes").where("batch_id = 1").collect()
+    user = ratings["user_id"][0].as_py()
+    assert [(r.user_id, r.n_ratings) for r in changed] == [(user, ratings["user_id"].to_pylist().count(user) + 1)]
+    assert SR.current_histories(spark, f"{scratch}/out").count() == before
+
+
 def test_stream_daily_counts(spark, odd, scratch):
     out = _run_twice(spark, f"{odd}/ratings.parquet", scratch, SR.maintain_daily_counts)
     assert_same(SR.current_daily_counts(spark, out), SR.DAILY_RATING_COUNTS_SQL, odd)
