@@ -298,15 +298,16 @@ def relax_from(edges: DataFrame, seeds: DataFrame, *, repeat_check: bool = True,
     return state.select("node", "dist", "hops", "path")
 
 
-def update_distances(edges: DataFrame, known: DataFrame, label: str = "update") -> DataFrame:
+def update_distances(wedges: DataFrame, known: DataFrame, label: str = "update") -> DataFrame:
     """Carry known distances ``(node, dist, _active)`` to the new optimum.
 
     Used when edges are added: current distances are upper bounds that real
-    walks attain, so relaxing from the vertices marked ``_active`` (sources
-    of new edges) reaches the new least distances.  Returns the reached
+    walks attain, so relaxing from the vertices marked ``_active`` (those the
+    new edges improved) reaches the new least distances.  ``wedges`` is
+    ``(src, dst, w)`` and may hold parallel edges.  Returns the reached
     ``(node, dist)``; fails on a reachable negative cycle.
     """
-    state, cycle = _relax(edges.sparkSession, least_weight_edges(edges), known, _DistMode(), label=label)
+    state, cycle = _relax(wedges.sparkSession, wedges, known, _DistMode(), label=label)
     _require_no_cycle(cycle, "the start")
     return state.select("node", "dist")
 

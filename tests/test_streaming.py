@@ -99,7 +99,7 @@ def test_stream_daily_counts(spark, odd, scratch):
     assert late.count() == SR.current_daily_counts(spark, out).agg({"n_late": "sum"}).first()[0]
 
 
-def test_stream_distances(spark, small, scratch):
+def test_stream_distances(spark, small, scratch, fold_after):
     out = _run_twice(spark, f"{small}/edges.parquet", scratch,
                      lambda s, o: SE.maintain_distances(s, o, "N0"), parts=3)
     batch = P.shortest_distances(spark.read.parquet(f"{small}/edges.parquet"), "N0")
@@ -130,6 +130,20 @@ def test_stream_distances_fail_on_negative_cycle(spark, scratch):
         run()
 
 
+def test_edges_that_improve_nothing_relax_nothing(spark, scratch, monkeypatch):
+    schema = "src string, dst string, weight int"
+    stream = lambda: spark.readStream.schema(schema).parquet(f"{scratch}/landing")
+    land = lambda rows: spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/landing")
+    land([("N0", "N1", 2), ("N1", "N2", 2), ("N5", "N6", 1)])
+    SE.maintain_distances(stream(), f"{scratch}/out")
+    monkeypatch.setattr(SE, "update_distances", None)
+    land([("N0", "N2", 9), ("N7", "N5", 1)])
+    SE.maintain_distances(stream(), f"{scratch}/out")
+    assert {r.node: r.dist for r in SE.current_distances(spark, f"{scratch}/out").collect()} == {
+        "N0": 0, "N1": 2, "N2": 4, "N5": None, "N6": None, "N7": None}
+    assert [r.node for r in spark.read.parquet(f"{scratch}/out/distances").where("batch_id = 1").collect()] == ["N7"]
+
+
 def test_raw_text_files_stream(spark, scratch):
     import os
     landing = f"{scratch}/landing"
