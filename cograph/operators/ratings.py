@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cograph.session import save_table, scratch_path
 from cograph.sources.tables import counted_ratings
 
 # Ordered pairs one join task should produce for a single user at most.
@@ -36,12 +37,14 @@ def user_self_pairs(rows: DataFrame, values: list[str],
     slots (at most ``n``): each left row goes to one slot by hash, each right
     row is copied to every slot, so every ordered pair meets exactly once and
     the user's pairs spread over ``k`` join keys.  Light users keep one slot
-    and are not copied.
+    and are not copied; only users with more slots are written to a table, so
+    in general both sides look them up without a shuffle.
     """
     n = F.col("_n")
-    slots = F.least(n, F.greatest(F.lit(1), F.ceil(n * n / F.lit(2.0 * pairs_per_task)))).cast("int")
-    load = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).select(key, slots.alias("_k"))
-    sized = rows.join(load, key)
+    slots = F.least(n, F.ceil(n * n / F.lit(2.0 * pairs_per_task))).cast("int")
+    heavy = save_table(rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).select(key, slots.alias("_k")).where("_k > 1"),
+                       scratch_path(rows.sparkSession, "heavy-users"))
+    sized = rows.join(heavy, key, "left").withColumn("_k", F.coalesce("_k", F.lit(1)))
     # Both sides are hash-distributed on (user, slot), the join key: the pair
     # work spreads over all partitions whatever join the planner picks and
     # however few splits the input had.
