@@ -258,19 +258,21 @@ def _cut_all(shards: int):
 
 # --- shards --------------------------------------------------------------
 
-def _in_several(doc: np.ndarray, text: np.ndarray, at: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Those of ``rows`` whose _HALF bytes from ``at`` on some other document has as well, and maybe a few more."""
-    if not len(rows):
-        return rows
-    mark = np.zeros(len(rows), np.uint64)
+def _in_several(doc: np.ndarray, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether some other document has the _HALF bytes from ``at`` on as well; rarely true by chance."""
+    if not len(at):
+        return np.zeros(0, bool)
+    mark = np.zeros(len(at), np.uint64)
     for skip in (0, 8, 16, _HALF - 8):
-        mark = (mark ^ text[at[rows] + skip]) * np.uint64(0x9E3779B97F4A7C15)
+        mark = (mark ^ text[at + skip]) * np.uint64(0x9E3779B97F4A7C15)
         mark ^= mark >> np.uint64(29)
     order = np.argsort(mark)
     starts = np.append(0, np.flatnonzero(np.diff(mark[order])) + 1)
-    own = doc[rows[order]]
+    own = doc[order]
     shared = np.minimum.reduceat(own, starts) < np.maximum.reduceat(own, starts)
-    return rows[order[np.repeat(shared, np.diff(starts, append=len(order)))]]
+    found = np.empty(len(at), bool)
+    found[order] = np.repeat(shared, np.diff(starts, append=len(order)))
+    return found
 
 
 def _shared_pieces(text: np.ndarray, begin: np.ndarray, windows: np.ndarray, doc: np.ndarray) -> np.ndarray:
@@ -278,8 +280,9 @@ def _shared_pieces(text: np.ndarray, begin: np.ndarray, windows: np.ndarray, doc
 
     A window that holds the eight bytes its key comes from also holds the
     _HALF bytes that end with them or the _HALF bytes that begin with them, so
-    a piece matters only if another document has one of the two.  Where the
-    eight bytes recur within a piece, it is kept in any case.
+    a piece matters only if another document has one of the two.  The first
+    place of the eight bytes stands for a piece if all its windows hold it;
+    otherwise every place where they recur is compared.
     """
     words = _words(text)
     key, at = _hash(words[begin]), np.zeros(len(begin), np.int64)
@@ -287,10 +290,17 @@ def _shared_pieces(text: np.ndarray, begin: np.ndarray, windows: np.ndarray, doc
         other = _hash(words[begin + skip])
         at[other < key] = skip
         np.minimum(key, other, out=key)
-    single = at >= windows - 1
-    before = _in_several(doc, words, begin + at - (_HALF - 8), np.flatnonzero(single & (at >= _HALF - 8)))
-    after = _in_several(doc, words, begin + at, np.flatnonzero(single & (windows - 1 >= at - (_HALF - 8))))
-    return np.unique(np.concatenate([np.flatnonzero(~single), before, after]))
+    several = np.flatnonzero(at < windows - 1)
+    places = windows[several] + LENGTH - 8
+    piece = np.repeat(several, places)
+    place = np.arange(len(piece)) - np.repeat(np.cumsum(places) - places, places)
+    again = (place > at[piece]) & (_hash(words[begin[piece] + place]) == key[piece])
+    piece, at = np.append(np.arange(len(begin)), piece[again]), np.append(at, place[again])
+    before = np.flatnonzero(at >= _HALF - 8)
+    after = np.flatnonzero(at + _HALF < windows[piece] + LENGTH)
+    before = before[_in_several(doc[piece[before]], words, (begin[piece] + at)[before] - (_HALF - 8))]
+    after = after[_in_several(doc[piece[after]], words, (begin[piece] + at)[after])]
+    return np.unique(piece[np.append(before, after)])
 
 
 def _first_owner(pieces: list[bytes], doc: np.ndarray) -> np.ndarray:

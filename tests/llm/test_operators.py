@@ -56,9 +56,8 @@ def test_suffix_array_sorts_all_suffixes():
         assert [data[i:] for i in substrings.suffix_array(text)] == sorted(data[i:] for i in range(len(data)))
 
 
-def test_repeated_substrings_match_brute_force(docs, monkeypatch):
-    monkeypatch.setattr(substrings, "SHARD_BYTES", 4000)
-    texts = {i: (t or "").encode() for i, (t,) in by_id(docs, "text").items()}
+def without_repeats(texts: dict[int, bytes]) -> dict[int, tuple]:
+    """What remove_repeated should return, found by comparing all windows."""
     first = {}
     for i in sorted(texts):
         for at in range(len(texts[i]) - 49):
@@ -71,10 +70,30 @@ def test_repeated_substrings_match_brute_force(docs, monkeypatch):
                 gone[at:at + 50] = b"x" * 50
         left = bytes(b for b, g in zip(text, gone) if not g)
         want[i] = (len(text), sum(map(bool, gone)), len(re.findall(b"x+", bytes(gone))), hashlib.sha256(left).hexdigest())
+    return want
+
+
+def test_repeated_substrings_match_brute_force(docs, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", 4000)
+    want = without_repeats({i: (t or "").encode() for i, (t,) in by_id(docs, "text").items()})
     got = by_id(substrings.remove_repeated(docs), "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert got == want and sum(w[1] for w in want.values()) > 1000
 
 
+def test_words_that_recur_at_the_edges_of_passages(spark):
+    rng = random.Random(6)
+    noise = lambda low, high: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz \n", k=rng.randint(low, high)))
+    texts = []
+    for _ in range(400):
+        word, inner, tail = noise(8, 12), noise(5, 35), noise(35, 60)
+        pair = [noise(20, 60) + word + inner + word + tail + rng.choice(["", word]) + noise(20, 60),
+                noise(60, 90) + inner[-rng.randint(3, 35):] + word + tail + noise(60, 90)]
+        texts += rng.sample(pair, 2)
+    want = without_repeats({i: t.encode() for i, t in enumerate(texts)})
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert by_id(substrings.remove_repeated(rows), "n_bytes", "n_removed", "n_spans", "kept_sha256") == want
+
+
 def test_benchmark_passages_match_brute_force(spark, docs):
     text = next(t for (t,) in by_id(docs, "text").values() if t and len(set(t.split())) > 30)
     items = [(1, re.sub("[a-z]", lambda m: m[0].upper(), " ".join(text.split()[20:45]))), (1, "ab ab ab"), (22, "baN, koR"), (3, None), (4, "!?"), (5, "é")]
