@@ -12,7 +12,7 @@ cannot give is shared out among the others by weight.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cograph.llm.running import with_running_totals
@@ -73,10 +73,15 @@ def _within_source(rows: DataFrame, order: list, value: str, per_source) -> Data
             .drop("_start", "row_before", "total_before", "total"))
 
 
+def _content() -> Column:
+    """Tells rows apart that share a doc_id, or have none."""
+    return F.xxhash64("text", "source")
+
+
 def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit: int = LIMIT) -> DataFrame:
-    """(doc_id, size, source_size, target, taken, positions), one row for every row of (doc_id, text, source).
+    """(doc_id, content, size, source_size, target, taken, positions), one row for every row of (doc_id, text, source).
 
-    ``size`` is the number of words (0 for null).  Each source's documents lie
+    ``content`` is a hash of text and source, ``size`` the number of words (0 for null).  Each source's documents lie
     end to end in a fixed pseudo-random order, repeated ``limit`` times, and the
     mix takes the whole documents within the source's target; smaller ones then
     fill the gap before it.  ``positions`` holds a moment of training, 0 to 1,
@@ -86,12 +91,12 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit:
     """
     spark = docs.sparkSession
     sized = save_table(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0))
-                                   .cast("long").alias("size")), scratch_path(spark, "sizes"))
+                                   .cast("long").alias("size"), _content().alias("content")), scratch_path(spark, "sizes"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), schedules, share, limit)
     per_source = F.broadcast if targets.count() <= FEW_SOURCES else lambda table: table
     rows = (sized.join(per_source(targets.withColumnRenamed("source", "_of")), F.col("source").eqNullSafe(F.col("_of")))
             .drop("_of", "source").withColumn("mark", F.xxhash64("doc_id")))
-    rows = _within_source(rows, ["mark", "doc_id"], "size", per_source)
+    rows = _within_source(rows, ["mark", "doc_id", "content"], "size", per_source)
     begins = F.array(*[F.col("before") + F.col("source_size") * k for k in range(limit)])
     rows = rows.withColumn("begins", F.filter(begins, lambda b: b + F.col("size") <= F.col("target")).cast("array<double>"))
     for _ in range(FILL_ROUNDS):
@@ -100,12 +105,12 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit:
             (F.first("target") - F.sum(F.col("size") * F.size("begins"))).alias("gap"))
         fits = (F.size("begins") < limit) & (F.col("size") <= F.col("gap"))
         rows = _within_source(rows.join(per_source(gaps), "source_no").withColumn("_fill", F.when(fits, F.col("size")).otherwise(0)),
-                              [F.size("begins"), "mark", "doc_id"], "_fill", per_source)
+                              [F.size("begins"), "mark", "doc_id", "content"], "_fill", per_source)
         more = (F.col("_fill") > 0) & (F.col("before") + F.col("_fill") <= F.col("gap"))
         extra = F.array(F.col("target") - F.col("gap") + F.col("before"))
         rows = rows.withColumn("begins", F.when(more, F.concat("begins", extra)).otherwise(F.col("begins"))).drop("_fill", "gap")
     middle = lambda b: (b + F.col("size") / 2) / F.greatest("target", F.lit(1.0))
-    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("begins")).alias("taken"),
+    return rows.select("doc_id", "content", "size", "source_size", "target", (F.col("size") * F.size("begins")).alias("taken"),
                        F.transform("begins", lambda b: due(F.least(middle(b), F.lit(1.0)), F.col("first"), F.col("last")))
                        .alias("positions"))
 
@@ -113,14 +118,25 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit:
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents the plan takes, each as often as it says, sorted by position.
 
-    Keeps the columns of ``docs``.  Rows that share a ``doc_id`` are taken
-    alike, each as often as the first of them in the plan.
+    Keeps the columns of ``docs``.  Every row gets its own row of the plan,
+    also if it has no ``doc_id`` or shares it with others.
     """
-    once = plan.groupBy("doc_id").agg(F.min("positions").alias("_positions"))
-    rows = docs.join(once, "doc_id").withColumn("_position", F.explode("_positions"))
+    same = Window.partitionBy("_row")
+    nth = F.row_number().over(same.orderBy("_row"))
+    # Structs are equal if they hold null in the same places.
+    planned = save_table(plan.select(F.struct("doc_id", "content").alias("_row"), F.col("positions").alias("_positions"))
+                         .withColumn("_nth", nth).withColumn("_rows", F.count(F.lit(1)).over(same)),
+                         scratch_path(docs.sparkSession, "planned"))
+    docs_by_row = docs.withColumn("_row", F.struct("doc_id", _content().alias("content")))
+    rows = docs_by_row.join(planned.where("_rows = 1 and size(_positions) > 0").select("_row", "_positions"), "_row")
+    copies = planned.where("_rows > 1").select("_row", "_nth", "_positions")
+    if not copies.isEmpty():
+        numbered = docs_by_row.join(copies.select("_row").distinct(), "_row", "left_semi").withColumn("_nth", nth)
+        rows = rows.unionByName(numbered.join(copies, ["_row", "_nth"]).drop("_nth"))
+    rows = rows.withColumn("_position", F.explode("_positions"))
     return rows.orderBy("_position", "doc_id").select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document go into a mix of 1.5 times the corpus, and when they are due."""
-    return plan_mix(read_table(spark, tables_dir, "documents"))
+    return plan_mix(read_table(spark, tables_dir, "documents")).drop("content")

@@ -185,6 +185,18 @@ def test_mix_meets_targets_with_whole_documents(spark):
     assert all(again[r["doc_id"]] == r for r in plan)
 
 
+def test_all_planned_copies_are_written(spark):
+    rng = random.Random(9)
+    rows = [(i, sentence(rng, 12), "ab"[i % 2]) for i in range(30)]
+    rows += [(None, sentence(rng, 12), "a") for _ in range(20)] + [(40, sentence(rng, 12), "b") for _ in range(20)] + [(41, "ba ko", "a")] * 15
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    plan = mixing.plan_mix(docs).cache()
+    written = mixing.in_training_order(docs, plan).groupBy("doc_id").count()
+    planned = plan.groupBy("doc_id").agg(F.sum(F.size("positions")).alias("count")).where("count > 0")
+    assert by_id(written, "count") == by_id(planned, "count")
+    assert {None, 40, 41} <= set(by_id(written, "count"))
+
+
 def test_due_inverts_the_integrated_schedule(spark):
     rows = [(p / 10, a, b) for p in range(11) for a, b in ((4.0, 2.0), (0.5, 1.5), (0.0, 1.0), (1.0, 1.0))]
     df = spark.createDataFrame(rows, "part double, first double, last double")
