@@ -26,8 +26,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    return _keep(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep one row of every near-duplicate group, the first by ``doc_id``.
+
+    Rows are told apart by where they are stored, so they may share a ``doc_id`` or have none.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    members = save_table(rows.select("_row", "doc_id").join(groups, "_row"), scratch_path(spark, "members"))
+    first = (members.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"), F.min(
+        F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first")).where("size > 1"))
+    dropped = members.join(first, "component_id").where("_row != first").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,16 @@ import corpus_pipeline
 from tests.llm.test_operators import sentence
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, scratch):
+    rng = random.Random(3)
+    texts = [sentence(rng, 60) for _ in range(5)]
+    rows = [(4, texts[0]), (4, texts[0]), (7, texts[1]), (5, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (9, texts[4])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/rows")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch}/rows"), scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(4, texts[0]), (5, texts[1]), (None, texts[2]), (None, texts[3]), (9, texts[4])], key=str)
+
+
 def test_each_stage_takes_effect(spark, scratch):
     rng = random.Random(8)
     rows = [(i, sentence(rng, 60), "aa", f"s{i % 2}") for i in range(60)]
