@@ -12,6 +12,8 @@ cannot give is shared out among the others by weight.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from cograph.sources.tables import read_table
 SCHEDULES = ((4.0, 2.0), (0.5, 1.5), (1.0, 3.0))
 SHARE = 1.5      # words of the mix per word of the sources
 LIMIT = 2        # copies of a document, at most
-FILL_ROUNDS = 2  # rounds in which smaller documents fill what the last whole one left open
+MIXED_ROUNDS = 2  # rounds that fill the gap before a target with documents of any size; then the smallest come first
 FEW_SOURCES = 100_000  # up to so many, the table of sources is sent to every task instead of sorting documents by source
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -84,7 +86,7 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit:
     ``content`` is a hash of text and source, ``size`` the number of words (0 for null).  Each source's documents lie
     end to end in a fixed pseudo-random order, repeated ``limit`` times, and the
     mix takes the whole documents within the source's target; smaller ones then
-    fill the gap before it.  ``positions`` holds a moment of training, 0 to 1,
+    fill the gap before it until none fits any more.  ``positions`` holds a moment of training, 0 to 1,
     for each copy taken.  Documents without a source form a source of their
     own; repeated rows are documents of their own; an empty table gives an
     empty plan.
@@ -99,13 +101,18 @@ def plan_mix(docs: DataFrame, schedules=SCHEDULES, share: float = SHARE, limit:
     rows = _within_source(rows, ["mark", "doc_id", "content"], "size", per_source)
     begins = F.array(*[F.col("before") + F.col("source_size") * k for k in range(limit)])
     rows = rows.withColumn("begins", F.filter(begins, lambda b: b + F.col("size") <= F.col("target")).cast("array<double>"))
-    for _ in range(FILL_ROUNDS):
+    for turn in count():
         rows = save_table(rows.drop("before"), scratch_path(spark, "mix"))
         gaps = rows.groupBy("source_no").agg(
             (F.first("target") - F.sum(F.col("size") * F.size("begins"))).alias("gap"))
-        fits = (F.size("begins") < limit) & (F.col("size") <= F.col("gap"))
-        rows = _within_source(rows.join(per_source(gaps), "source_no").withColumn("_fill", F.when(fits, F.col("size")).otherwise(0)),
-                              [F.size("begins"), "mark", "doc_id", "content"], "_fill", per_source)
+        fits = (F.size("begins") < limit) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+        open_rows = rows.join(per_source(gaps), "source_no")
+        if open_rows.where(fits).isEmpty():
+            break
+        # By size, a round leaves out only what no longer fits, so at most ``limit`` such rounds follow.
+        first = F.size("begins") if turn < MIXED_ROUNDS else F.col("size")
+        rows = _within_source(open_rows.withColumn("_fill", F.when(fits, F.col("size")).otherwise(0)),
+                              [first, "mark", "doc_id", "content"], "_fill", per_source)
         more = (F.col("_fill") > 0) & (F.col("before") + F.col("_fill") <= F.col("gap"))
         extra = F.array(F.col("target") - F.col("gap") + F.col("before"))
         rows = rows.withColumn("begins", F.when(more, F.concat("begins", extra)).otherwise(F.col("begins"))).drop("_fill", "gap")

@@ -185,6 +185,18 @@ def test_mix_meets_targets_with_whole_documents(spark):
     assert all(again[r["doc_id"]] == r for r in plan)
 
 
+def test_no_document_fits_the_gap_before_a_target(spark):
+    rng = random.Random(4)
+    rows = [(i, "x " * rng.choice([rng.randint(1, 40), rng.randint(100, 900)]), f"s{i % 40}") for i in range(800)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    gaps = {}
+    for row in plan:
+        source = rows[row["doc_id"]][2]
+        gaps[source] = gaps.get(source, row["target"]) - row["taken"]
+    assert min(gaps.values()) >= 0
+    assert not [r for r in plan if len(r["positions"]) < 2 and r["size"] <= gaps[rows[r["doc_id"]][2]]]
+
+
 def test_all_planned_copies_are_written(spark):
     rng = random.Random(9)
     rows = [(i, sentence(rng, 12), "ab"[i % 2]) for i in range(30)]
