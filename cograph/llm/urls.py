@@ -101,9 +101,9 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
         "*", given_rule(rules).alias("given"), url_tokens().alias("tokens"))
     parsed = save_table(parsed, scratch_path(pages.sparkSession, "urls"))
     mined = mine_rules(parsed.where("given is not null").select("tokens", "given.verdict"))
-    blocked = (matches(parsed.where("given is null"), ["page_id", "url"], mined)
-               .select("page_id", "url", F.lit(BLOCK).alias("mined")).distinct())
-    return parsed.join(blocked, ["page_id", "url"], "left").select(
+    blocked = (matches(parsed.where("given is null"), ["url"], mined)
+               .select("url", F.lit(BLOCK).alias("mined")).distinct())
+    return parsed.join(blocked, "url", "left").select(
         "page_id", "host", "path", "given.rule", F.coalesce("given.verdict", "mined", F.lit(ALLOW)).alias("verdict"))
 
 

@@ -280,6 +280,18 @@ def test_urls_are_judged_by_longest_rule_then_mined_ones(spark):
     assert [r["tokens"] for r in rules.collect()] == [["host:bad"]]
 
 
+def judged(spark, host: str, page_id: int | None) -> str:
+    """The verdict on another page of a host some of whose pages are blocked."""
+    rows = [(i, f"http://{host}/a/x{i}") for i in range(10)] + [(i, f"http://y.com/a/x{i}") for i in range(10, 20)]
+    pages = spark.createDataFrame([*rows, (page_id, f"http://{host}/b")], "page_id long, url string")
+    found = urls.judge_urls(pages, [urls.Rule("block", host, "/a/"), urls.Rule("allow", "com", "/")])
+    return found.where("path = '/b'").first()["verdict"]
+
+
+def test_mined_rules_block_pages_without_an_id(spark):
+    assert judged(spark, "bad.org", None) == "block"
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     items = none.select(F.col("doc_id").alias("item_id"), "text")
