@@ -57,10 +57,12 @@ def given_rule(rules) -> Column:
 
 
 def url_tokens() -> Column:
-    """Distinct host labels and path segments of ``host`` and ``path``, numbers left out."""
+    """Distinct host labels and path segments of ``host`` and ``path``; an IP address is a single label."""
+    address = F.col("host").rlike(r"\A[0-9.]+(:[0-9]+)?\z")
+    labels = F.when(address, F.array("host")).otherwise(F.split("host", r"\."))
     tag = lambda kind, parts: F.transform(parts, lambda t: F.concat(F.lit(kind), t))
-    tokens = F.concat(tag("host:", F.split("host", r"\.")), tag("path:", F.split("path", "/")))
-    return F.array_distinct(F.filter(tokens, lambda t: ~t.rlike(r":([0-9]+([.][a-z]+)?)?\z")))
+    tokens = F.concat(tag("host:", labels), tag("path:", F.split("path", "/")))
+    return F.array_distinct(F.filter(tokens, lambda t: ~t.isin("host:", "path:")))
 
 
 def matches(rows: DataFrame, keys: list[str], rules: DataFrame) -> DataFrame:

@@ -288,6 +288,10 @@ def judged(spark, host: str, page_id: int | None) -> str:
     return found.where("path = '/b'").first()["verdict"]
 
 
+def test_mined_rules_can_name_an_address(spark):
+    assert judged(spark, "10.1.2.3", 30) == "block"
+
+
 def test_mined_rules_block_pages_without_an_id(spark):
     assert judged(spark, "bad.org", None) == "block"
 
