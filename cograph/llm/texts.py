@@ -33,3 +33,20 @@ def slices(texts: list[bytes | None], limit: int):
             first, held = i + 1, 0
     if first < len(texts):
         yield first, len(texts)
+
+
+def whole_groups(batches, column: str):
+    """Tables in which no group is cut off, from batches sorted by the column that names the group."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held else rows
+        group = rows[column].to_numpy()
+        last = int((group != group[-1]).sum())  # the last group may go on in the next batch
+        if last:
+            yield rows.slice(0, last)
+        held = rows.slice(last)
+    if held:
+        yield held
