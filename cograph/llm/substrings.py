@@ -6,7 +6,8 @@ earlier document.  To find those strings over any number of documents:
 1. Every window of LENGTH bytes has a key, the least hash among its 8-byte
    pieces.  Neighbouring windows mostly share it, so a text falls into short
    overlapping pieces of one key each.  Equal windows have equal keys, hence
-   pieces go to shards by key and equal windows always meet.
+   pieces go to shards by key and equal windows always meet.  The windows of a
+   very frequent key are told apart by a second one.
 2. A shard drops the pieces that share too little with other documents and
    builds the suffix array of the rest by induced sorting.
 3. Common prefixes of neighbours, computed in text order, tell which windows
@@ -30,10 +31,12 @@ from cograph.sources.tables import read_table
 
 LENGTH = 50              # bytes in a row that count as repeated
 SLICE_BYTES = 4 << 20    # text cut into pieces at once
-SHARD_BYTES = 8 << 20    # text per shard; its pieces take about three times as much
+SHARD_BYTES = 4 << 20    # text per shard; its pieces take about three times as much
+_SAMPLE = 64             # one document in so many tells which keys stand in more text than a shard should hold
 _HALF = (LENGTH + 8) // 2
 _ONES = np.uint64(2**64 - 1)
 _END = b"\xff"           # never part of UTF-8, and above all that is
+_SECOND = 0x5851F42D4C957F2D  # turns the hash into a second order
 
 
 # --- suffix arrays -------------------------------------------------------
@@ -182,9 +185,9 @@ def _hash(words: np.ndarray) -> np.ndarray:
     return (mixed * np.uint64(0xD6E8FEB86659FD93)) | np.uint64(1)
 
 
-def _keys(text: np.ndarray) -> np.ndarray:
-    """The least hash among the 8-byte pieces of each window."""
-    least, width, full = _hash(_words(text)), 1, LENGTH - 7
+def _keys(text: np.ndarray, order: int = 0) -> np.ndarray:
+    """The least hash among the 8-byte pieces of each window, under one of several orders."""
+    least, width, full = _hash(_words(text) ^ np.uint64(order)), 1, LENGTH - 7
     while 2 * width <= full:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -202,23 +205,55 @@ def _unpacked(data: bytes) -> np.ndarray:
 _PIECES = "shard int, text binary, doc_id binary, start binary, windows binary"
 
 
-def _cut(texts: list[bytes], ids: np.ndarray, shards: int):
-    """Rows of _PIECES for some texts with ascending ids.
+def _runs(texts: list[bytes], frequent: np.ndarray):
+    """(all bytes, starts of texts, keys, first window, number of windows) of each run of windows with one key.
 
-    A piece that an earlier text of the slice has as well is repeated for
-    certain: its place goes on without text.  So a passage in many documents
-    is sent once for each slice.
+    Where a key is frequent, a second one, the least hash under another order,
+    divides its run; equal windows still have equal keys.
     """
     data = _END.join(texts) + _END
     text = np.frombuffer(data, np.uint8)
     ends = np.flatnonzero(text == 0xFF)
-    begins = np.append(0, ends[:-1] + 1)
     keys = _keys(text)
     outside = (ends[:, None] - np.arange(LENGTH)).ravel()
     keys[outside[(outside >= 0) & (outside < len(keys))]] = 0
-    first = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+    change = lambda: np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+    first = change()
+    if len(frequent):
+        often = np.repeat(np.isin(keys[first], frequent), np.diff(first, append=len(keys)))
+        if often.any():
+            keys[often] = _hash(keys[often] ^ _keys(text, _SECOND)[often])
+            first = change()
     windows = np.diff(first, append=len(keys))
-    first, windows = first[keys[first] > 0], windows[keys[first] > 0]
+    inside = keys[first] > 0
+    return data, np.append(0, ends[:-1] + 1), keys[first[inside]], first[inside], windows[inside]
+
+
+def _frequencies(batches):
+    """Texts -> (key, n): the number of windows with each key."""
+    for batch in batches:
+        texts = [t for t in utf8_texts(batch, "text") if len(t or b"") >= LENGTH]
+        for lo, hi in slices(texts, SLICE_BYTES):
+            _, _, keys, _, windows = _runs(texts[lo:hi], np.empty(0, np.uint64))
+            own, at = np.unique(keys, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(np.bincount(at, windows).astype(np.int64))], ["key", "n"])
+
+
+def frequent_keys(docs: DataFrame, limit: int) -> np.ndarray:
+    """The keys of more than ``limit`` windows, estimated from a sample; they change where windows meet, not the result."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE)) == 0)
+    counts = sample.mapInArrow(_frequencies, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return np.array([r["key"] for r in counts.where(F.col("n") > limit // _SAMPLE).collect()], np.int64).view(np.uint64)
+
+
+def _cut(texts: list[bytes], ids: np.ndarray, shards: int, frequent: np.ndarray):
+    """Rows of _PIECES for some texts with ascending ids.
+
+    A piece that an earlier text of the slice has as well is repeated for
+    certain: its place goes on without text.  So a passage in many documents
+    is sent once for each slice.
+    """
+    data, begins, keys, first, windows = _runs(texts, frequent)
     if not len(first):
         return
     pieces = [data[a:b] for a, b in zip(first.tolist(), (first + windows + LENGTH - 1).tolist())]
@@ -231,7 +266,7 @@ def _cut(texts: list[bytes], ids: np.ndarray, shards: int):
 
     if repeated.any():
         yield row(int(first[-1]) % shards, None, np.flatnonzero(repeated))
-    shard = ((keys[first] >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
+    shard = ((keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
     rows = np.flatnonzero(~repeated)
     rows = rows[np.argsort(shard[rows], kind="stable")]
     packer = zstandard.ZstdCompressor(level=6)
@@ -240,7 +275,7 @@ def _cut(texts: list[bytes], ids: np.ndarray, shards: int):
             yield row(int(shard[own[0]]), packer.compress(b"".join([pieces[i] for i in own.tolist()])), own)
 
 
-def _cut_all(shards: int):
+def _cut_all(shards: int, frequent: np.ndarray):
     kinds = [pa.int32(), *[pa.binary()] * 4]
 
     def run(batches):
@@ -249,7 +284,7 @@ def _cut_all(shards: int):
             for lo, hi in slices(texts, SLICE_BYTES):
                 order = lo + np.argsort(ids[lo:hi], kind="stable")
                 order = [i for i in order.tolist() if len(texts[i] or b"") >= LENGTH]
-                rows = list(_cut([texts[i] for i in order], ids[order], shards)) if order else []
+                rows = list(_cut([texts[i] for i in order], ids[order], shards, frequent)) if order else []
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                      ["shard", "text", "doc_id", "start", "windows"])
@@ -323,7 +358,7 @@ def _repeated(data: bytes, doc: np.ndarray, start: np.ndarray, windows: np.ndarr
     rows = _shared_pieces(np.frombuffer(data, np.uint8), begin, windows, doc)
     rows = rows[~copy[rows]]
     text = np.frombuffer(b"".join([pieces[i] + _END for i in rows.tolist()]), np.uint8)
-    del pieces
+    del pieces, data
     whole = doc[copy], start[copy], (start + windows)[copy] + LENGTH - 1
     doc, start, windows = doc[rows], start[rows], windows[rows]
     begin = np.cumsum(windows + LENGTH) - windows - LENGTH
@@ -372,7 +407,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, first, last): byte spans [first, last) that repeat an earlier document; they may overlap."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
-    return (docs.mapInArrow(_cut_all(shards), _PIECES).repartition(shards, "shard").sortWithinPartitions("shard")
+    frequent = frequent_keys(docs, SHARD_BYTES // 4) if shards > 1 else np.empty(0, np.uint64)
+    return (docs.mapInArrow(_cut_all(shards, frequent), _PIECES).repartition(shards, "shard").sortWithinPartitions("shard")
             .mapInArrow(_solve, "doc_id long, first long, last long"))
 
 
