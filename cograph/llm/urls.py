@@ -1,7 +1,7 @@
 """URL filtering by given rules and by rules mined from their verdicts.
 
 Given rules decide what they fit.  Their verdicts label those pages, and
-FP-growth mines which combinations of URL tokens go with a block.  Rules that
+FP-growth mines, over all pages, which combinations of URL tokens go with a block.  Rules that
 hold often enough and surely enough judge the remaining pages; they are
 matched through an inverted index from token to rule.
 """
@@ -80,9 +80,12 @@ def matches(rows: DataFrame, keys: list[str], rules: DataFrame) -> DataFrame:
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(rule_no, tokens): token combinations that go with a block, from (tokens, verdict).
 
+    Pages without a verdict speak against a combination, like allowed ones: a
+    rule learned from a few labelled hosts must not block everybody else.
     A combination that contains another one would add nothing and is left out.
     """
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), F.col("verdict"))).alias("items"))
+    verdict = F.concat(F.lit(_VERDICT), F.col("verdict"))
+    baskets = labelled.select(F.when(verdict.isNull(), F.col("tokens")).otherwise(F.array_append("tokens", verdict)).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent")[0] == _VERDICT + BLOCK).select(
         F.xxhash64(F.array_sort("antecedent")).alias("rule_no"), F.col("antecedent").alias("tokens"))
@@ -102,7 +105,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     parsed = pages.select("page_id", "url", host.alias("host"), path.alias("path")).select(
         "*", given_rule(rules).alias("given"), url_tokens().alias("tokens"))
     parsed = save_table(parsed, scratch_path(pages.sparkSession, "urls"))
-    mined = mine_rules(parsed.where("given is not null").select("tokens", "given.verdict"))
+    mined = mine_rules(parsed.select("tokens", "given.verdict"))
     blocked = (matches(parsed.where("given is null"), ["url"], mined)
                .select("url", F.lit(BLOCK).alias("mined")).distinct())
     return parsed.join(blocked, "url", "left").select(
