@@ -23,7 +23,7 @@ from cograph.session import save_table, scratch_path
 from cograph.sources.tables import read_table
 
 WINDOW = 10                  # words in a row that count as copied
-BLOCK_TEXT_BYTES = 32 << 20  # benchmark text that is searched for at once
+BLOCK_TEXT_BYTES = 4 << 20   # benchmark text that is searched for at once; its windows take about 50 times as much
 SHARD_BYTES = 8 << 20        # document text under one suffix array
 
 # Digits, lower-case letters and everything beyond ASCII belong to words.
@@ -93,6 +93,7 @@ class Passages:
 
 
 MATCHES = "array<struct<start:long,length:long,item:string>>"
+COUNTED, MATCHED = "_benchmark_words", "_benchmark_matches"  # columns that with_matches adds
 
 
 def _search(passages):
@@ -113,21 +114,21 @@ def _search(passages):
                 words += counts.tolist()
                 found += hits
             kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("item", pa.string())]))
-            before = batch.column("matches").to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "text")), pa.array(words, pa.int64()),
-                 pa.array([a + b for a, b in zip(before, found)], kind)], ["doc_id", "text", "n_words", "matches"])
+            before = batch.column(MATCHED).to_pylist()
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(words, pa.int64()),
+                                              pa.array([a + b for a, b in zip(before, found)], kind)], batch.schema.names)
     return run
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, matches) for every row of (doc_id, text).
+def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` with COUNTED, the number of words in ``text``, and MATCHED, its matches with the benchmark.
 
-    ``matches`` lists the longest verbatim matches of ``window`` words or more
+    The latter lists the longest verbatim matches of ``window`` words or more
     with the texts of (item_id, text): first word, number of words, item.  An
     item of fewer words matches whole.  Null and wordless texts match nothing,
-    on either side; items that share an id count as one; repeated documents
-    each get their row.
+    on either side; items that share an id count as one; every row stays where
+    it is with all its columns, whatever they are called.  Texts of any length
+    are searched whole.
 
     The benchmark is a stated query set: it is split into blocks of bounded
     size, and only one block at a time is sent to the executors.
@@ -136,16 +137,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("string").alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_TEXT_BYTES + 1
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    out = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCHES).alias("matches"))
+    out = docs.select("*", F.lit(0).cast("long").alias(COUNTED), F.array().cast(MATCHES).alias(MATCHED))
     for i in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == i)
         passages = spark.sparkContext.broadcast(
             Passages([(r["item"] or "", r["text"].encode()) for r in part.toLocalIterator()], window))
-        out = out.mapInArrow(_search(passages), f"doc_id {kind}, text string, n_words long, matches {MATCHES}")
+        out = out.mapInArrow(_search(passages), out.schema)
         if i + 1 < blocks:
             out = save_table(out, scratch_path(spark, "matches"))
-    return out.drop("text")
+    return out
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """(doc_id, n_words, matches) for every row of (doc_id, text); see ``with_matches``."""
+    return with_matches(docs.select("doc_id", "text"), benchmark, window).select(
+        "doc_id", F.col(COUNTED).alias("n_words"), F.col(MATCHED).alias("matches"))
 
 
 def contamination(matches: DataFrame) -> DataFrame:

@@ -80,6 +80,24 @@ def test_repeated_substrings_match_brute_force(docs, monkeypatch):
     assert got == want and sum(w[1] for w in want.values()) > 1000
 
 
+def test_a_very_common_phrase_spreads_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(substrings, "_SAMPLE", 1)
+    rng = random.Random(12)
+    phrase = "so it is said, "
+    texts = [sentence(rng, 3) + "".join(f" {phrase}{sentence(rng, 4)}" for _ in range(8)) for _ in range(60)]
+    texts += [t[30:200] for t in texts[:20]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    frequent = substrings.frequent_keys(rows, 750)
+    assert len(frequent)
+    encoded = [t.encode() for t in texts]
+    most = lambda known: max(w for w in np.bincount(np.unique(substrings._runs(encoded, known)[2], return_inverse=True)[1],
+                                                    substrings._runs(encoded, known)[4]))
+    assert most(frequent) < most(np.empty(0, np.uint64)) / 2
+    got = by_id(substrings.remove_repeated(rows), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert got == without_repeats({i: t.encode() for i, t in enumerate(texts)})
+
+
 def test_words_that_recur_at_the_edges_of_passages(spark):
     rng = random.Random(6)
     noise = lambda low, high: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz \n", k=rng.randint(low, high)))
@@ -162,6 +180,8 @@ def test_languages_are_told_apart_and_gaps_are_undetermined(spark):
     rows = [(i, sentence(rng, 40, kinds[k]), k) for i, k in enumerate(["aa", "bb"] * 40)]
     known = language.learn_dictionaries(spark.createDataFrame([*rows[:60], (90, None, "aa"), (91, "x", None)], "doc_id long, text string, lang string"))
     tests = spark.createDataFrame([(i, t) for i, t, _ in rows[60:]] + [(90, None), (91, ""), (92, "12 !?")], "doc_id long, text string")
+    marks = spark.createDataFrame([(1, "½ ² Ⅷ 12"), (2, "")], "doc_id long, text string")
+    assert {r["lang_pred"] for r in language.identify_languages(marks, known).collect()} == {"und"}
     got = by_id(language.identify_languages(tests, known), "lang_pred", "rejected")
     assert [got[i] for i, _, _ in rows[60:]] == [(k, False) for _, _, k in rows[60:]]
     assert [got[i] for i in (90, 91, 92)] == [("und", True)] * 3
@@ -315,3 +335,21 @@ def test_empty_tables_give_empty_results(spark, docs):
 def test_slices_cover_all_texts():
     texts = [b"x" * n for n in (5, 0, 50, 1, 1)] + [None]
     assert list(slices(texts, 10)) == [(0, 3), (3, 6)]
+
+
+def test_a_header_in_all_documents_does_not_hide_their_language(spark):
+    rng = random.Random(14)
+    own = {"aa": ["gato", "perro", "niño", "calle", "verde", "lluvia"], "bb": ["katze", "hund", "kind", "straße", "grün", "regen"]}
+    rows = [(i, "permission is granted free of charge to any person " * 10 + sentence(rng, 200, own[lang]), lang)
+            for i, lang in enumerate(["aa", "bb"] * 30)]
+    known = language.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    tests = spark.createDataFrame([(i, sentence(rng, 12, own[lang])) for i, (_, _, lang) in enumerate(rows)], "doc_id long, text string")
+    found = by_id(language.identify_languages(tests, known), "lang_pred")
+    assert [found[i][0] for i in range(len(rows))] == [lang for _, _, lang in rows]
+
+
+def test_mined_url_rules_spare_hosts_without_a_verdict(spark):
+    urls_ = [f"http://bad.org/en/{i}" for i in range(40)] + [f"http://site{i}.io/en/{i}" for i in range(200)]
+    pages = spark.createDataFrame(list(enumerate(urls_)), "page_id long, url string")
+    verdicts = by_id(urls.judge_urls(pages, [urls.Rule("block", "bad.org", "/en/")]).withColumnRenamed("page_id", "doc_id"), "verdict")
+    assert [v for (v,) in (verdicts[i] for i in range(240))] == ["block"] * 40 + ["allow"] * 200
