@@ -7,42 +7,45 @@ to the ``documents`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cograph.llm.decontamination import benchmark_matches
-from cograph.llm.language import identify_languages, learn_dictionaries
+from cograph.llm.decontamination import MATCHED, with_matches
+from cograph.llm.language import FOUND, learn_dictionaries, with_language
 from cograph.llm.mixing import in_training_order, plan_mix
 from cograph.llm.sharding import shard_in_order
 from cograph.llm.simhash import near_duplicates
-from cograph.session import save_table, scratch_path
+from cograph.session import remove_own_path, save_table, scratch_path
 from cograph.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    found = identify_languages(docs, learn_dictionaries(docs))
-    return _keep(docs, found.where("rejected"))
+    """Drop documents whose language cannot be told; where no document names its language, all stay."""
+    dictionaries = learn_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    return with_language(docs, dictionaries).where(~F.col(FOUND)["rejected"]).drop(FOUND)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one row of every near-duplicate group, the first by ``doc_id``.
+    """Keep one row of every near-duplicate group, the one stored first.
 
-    Rows are told apart by where they are stored, so they may share a ``doc_id`` or have none.
+    Rows go by where they are stored, so they may share a ``doc_id`` or have none.
     """
-    rows = docs.withColumn("_row", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    members = save_table(rows.select("_row", "doc_id").join(groups, "_row"), scratch_path(spark, "members"))
-    first = (members.groupBy("component_id").agg(F.count(F.lit(1)).alias("size"), F.min(
-        F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first")).where("size > 1"))
-    dropped = members.join(first, "component_id").where("_row != first").select("_row")
+    file = F.col("_metadata.file_path")
+    files = save_table(docs.select(file.alias("_file")).distinct()  # one row per file
+                       .select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_no")),
+                       scratch_path(spark, "files"))
+    rows = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_index")).join(F.broadcast(files), "_file")
+    rows = rows.select(*docs.columns, (F.shiftleft("_no", 40) + F.col("_index")).alias("_row"))
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
     return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = benchmark_matches(docs, read_table(spark, tables_dir, "benchmark"))
-    return _keep(docs, found.where(F.size("matches") > 0))
+    return with_matches(docs, read_table(spark, tables_dir, "benchmark")).where(F.size(MATCHED) == 0).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,10 +58,6 @@ def cut_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return shard_in_order(docs, [F.col("_metadata.file_name"), F.col("_metadata.row_index")])
 
 
-def _keep(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 STAGES = [
     ("language identification", keep_known_languages),
     ("near-duplicate removal", drop_near_duplicates),
@@ -70,7 +69,11 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents; the result has their columns and ``shard``."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs, before = read_table(spark, tables_dir, "documents"), None
     for _, stage in STAGES:
-        docs = save_table(stage(spark, docs, tables_dir), scratch_path(spark, "corpus"))
+        written = scratch_path(spark, "corpus")
+        docs = save_table(stage(spark, docs, tables_dir), written)
+        if before:
+            remove_own_path(spark, before)
+        before = written
     return docs
