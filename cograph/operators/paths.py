@@ -7,9 +7,10 @@ Relaxation (Bellman-Ford) is expressed as repeated Spark jobs:
 * the state holds only reached vertices; a round joins the *frontier*
   (vertices improved in the previous round) with the edges, keeps the best
   candidate per target (a partial-then-final aggregation, so hub targets
-  are combined on the map side) and merges it into the state;
-* every round writes the state as parquet in the shared work folder, which
-  cuts the lineage and lets a lost executor re-read instead of recompute;
+  are combined on the map side) and looks up whether it is an improvement;
+* every round writes only what it improved, as parquet in the shared work
+  folder, which cuts the lineage and lets a lost executor re-read instead of
+  recompute (``_Reached``);
 * the loop ends when a round improves nothing.
 
 Edges are cached once (``EdgeStore``).  A small frontier (its size in bytes
@@ -46,6 +47,8 @@ from cograph.sources.tables import counted_edges
 BROADCAST_FRONTIER_BYTES = 64 * 1024 * 1024
 # Least out-degree for a source to count as a hub, whatever the edge count.
 HUB_FLOOR = 10_000
+# Improvements that may pile up before the state is laid out anew.
+SETTLE_ROWS = 200_000
 # First round after which parent links are searched for a cycle; then at each power of two.
 _FIRST_CYCLE_SEARCH = 8
 
@@ -138,9 +141,9 @@ class _Mode:
     def extend(self) -> list[Column]:
         raise NotImplementedError
 
-    def beats(self, new: Column) -> Column:
-        """Whether the candidate struct ``new`` replaces the ``_old_`` columns."""
-        return F.struct(*[new[f] for f in self.fields]) < F.struct(*[F.col("_old_" + f) for f in self.fields])
+    def beats(self) -> Column:
+        """Whether a candidate replaces the values in the ``_old_`` columns."""
+        return F.struct(*self.fields) < F.struct(*[F.col("_old_" + f).alias(f) for f in self.fields])
 
 
 class _DistMode(_Mode):
@@ -161,8 +164,8 @@ class _PathMode(_Mode):
 class _StrictPathMode(_PathMode):
     """Paths that only give way to a smaller distance, not to a shorter or lesser route of the same one."""
 
-    def beats(self, new):
-        return new["dist"] < F.col("_old_dist")
+    def beats(self):
+        return F.col("dist") < F.col("_old_dist")
 
 
 class _SourceMode(_Mode):
@@ -172,111 +175,150 @@ class _SourceMode(_Mode):
         return [(F.col("dist") + F.col("w")).alias("dist"), F.col("source")]
 
 
-def _has_parent_cycle(state: DataFrame, rows: int) -> bool:
+class _Reached:
+    """The best row of every vertex, kept as a log of improvements.
+
+    A round appends only the rows it improved.  To look vertices up, the log
+    is read in two parts.  The settled part lies in memory, hash-partitioned
+    and sorted by vertex, so that it meets the candidates of a round without
+    being shuffled or written again.  Rows written since then are few; once
+    they exceed a quarter of the settled ones, everything is settled anew.
+    The files of the log stay, so a lost executor reads them again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], values: list[str]):
+        self.spark, self.root, self.keys, self.values = spark, root, keys, values
+        self.rounds, self.schema = 0, None
+        self.settled, self.settled_rows, self.settled_rounds, self.recent_rows = None, 0, 0, 0
+
+    def append(self, rows: DataFrame, stats: list[Column], label: str) -> dict:
+        """Write one round's improvements; ``stats`` are measured by the same job."""
+        seen = Observation(f"{label}-round-{self.rounds}")
+        rows.observe(seen, *stats).write.parquet(f"{self.root}/r{self.rounds}")
+        self.schema = self.schema or rows.schema
+        self.rounds += 1
+        found = seen.get
+        self.recent_rows += found["n"]
+        return found
+
+    def log(self, first: int = 0) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/r{k}" for k in range(first, self.rounds)])
+
+    def least(self, rows: DataFrame) -> DataFrame:
+        """The best of several rows per vertex, in the columns ``values``."""
+        if len(self.values) == 1:
+            return rows.groupBy(*self.keys).agg(F.min(self.values[0]).alias(self.values[0]))
+        return rows.groupBy(*self.keys).agg(F.min(F.struct(*self.values)).alias("_best")).select(*self.keys, "_best.*")
+
+    def _settle(self) -> None:
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        before, self.settled = self.settled, self.least(self.log().repartition(parts, *self.keys)).sortWithinPartitions(*self.keys).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        self.settled_rows, self.settled_rounds, self.recent_rows = self.settled.count(), self.rounds, 0
+        if before is not None:
+            before.unpersist()
+
+    def with_known(self, candidates: DataFrame) -> DataFrame:
+        """``candidates`` with the best values known so far as ``_old_`` columns, null for new vertices."""
+        if self.recent_rows > max(SETTLE_ROWS, self.settled_rows // 4):
+            self._settle()
+        parts = [] if self.settled is None else [self.settled]
+        if self.recent_rows:
+            parts.insert(0, self.least(self.log(self.settled_rounds)))
+        out = candidates
+        for i, part in enumerate(parts):
+            out = out.join(part.select(*self.keys, *[F.col(v).alias(f"_known{i}_{v}") for v in self.values]), self.keys, "left")
+        return out.select(*candidates.columns, *[
+            F.coalesce(*[F.col(f"_known{i}_{v}") for i in range(len(parts))]).alias(f"_old_{v}") for v in self.values])
+
+    def current(self) -> DataFrame:
+        """(keys, values): the best row of every vertex reached."""
+        return self.least(self.log())
+
+    def release(self) -> None:
+        if self.settled is not None:
+            self.settled.unpersist()
+
+
+def _has_parent_cycle(state: DataFrame, keys: list[str]) -> bool:
     """Whether following ``parent`` from some vertex of ``state`` never ends.
 
     Pointer jumping: each step doubles the distance looked ahead and keeps
-    only vertices that have not run out of parents.
+    only vertices that have not run out of parents.  Other keys than ``node``
+    belong to separate searches.
     """
     spark, root = state.sparkSession, scratch_path(state.sparkSession, "parents")
-    links = state.where(F.col("parent").isNotNull()).select("node", "parent")
-    ahead = 1
-    while ahead <= 2 * rows:
+    others = [k for k in keys if k != "node"]
+    links = state.where(F.col("parent").isNotNull()).select(*keys, "parent")
+    ahead, rows = 1, None
+    while rows is None or ahead <= 2 * rows:
         links.write.parquet(f"{root}/{ahead}")
         links = spark.read.parquet(f"{root}/{ahead}")
+        rows = links.count() if rows is None else rows
         if not links.head(1):
             break
-        links = links.join(links.select(F.col("node").alias("parent"), F.col("parent").alias("_next")), "parent") \
-            .select("node", F.col("_next").alias("parent"))
+        following = links.select(*others, F.col("node").alias("parent"), F.col("parent").alias("_next"))
+        links = links.join(following, [*others, "parent"]).select(*keys, F.col("_next").alias("parent"))
         ahead *= 2
     remove_own_path(spark, root)
     return ahead > 2 * rows
 
 
-def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode, *,
+def _relax(spark: SparkSession, wedges: DataFrame, seeds: DataFrame, mode: _Mode, *, keys: list[str] | None = None,
            max_rounds: int | None = None, check_cycles: bool = True, repeat_check: bool = True,
            label: str = "relax") -> tuple[DataFrame, bool]:
     """Run relaxation rounds from ``seeds``; return (state, negative_cycle_found).
 
-    ``wedges`` is ``(src, dst, w)``.  The returned state has ``node``, the
-    mode's fields and ``_fresh`` (improved in the last round), and
-    holds every vertex the rounds reached.  With ``check_cycles`` the loop
-    stops as soon as a reachable negative cycle is proven.  ``repeat_check``
-    treats an improving path that repeats a vertex as such a proof; it only
-    holds when seeds carry no stored routes of their own.
+    ``wedges`` is ``(src, dst, w)``.  The returned state has ``keys`` and the
+    mode's fields for every vertex the rounds reached.  Keys beside ``node``
+    keep several searches over the same edges apart.  With ``check_cycles``
+    the loop stops as soon as a reachable negative cycle is proven.
+    ``repeat_check`` treats an improving path that repeats a vertex as such a
+    proof; it only holds when seeds carry no stored routes of their own.
     """
-    root = scratch_path(spark, label)
+    keys = keys or ["node"]
     fields = mode.fields
     store = EdgeStore(wedges)
     check_cycles = check_cycles and store.may_cycle()
-    bound = store.negative_sum if check_cycles else None
     kept = [*fields, "parent"] if check_cycles else fields
-
-    def write_round(df: DataFrame, k: int) -> tuple[DataFrame, dict]:
-        """Write round ``k``'s state; its frontier statistics come from the same job.
-
-        Rounds differ only in the files they read and write, never in
-        literals, so each round reuses the previous round's generated code.
-        """
-        fresh = F.col("_fresh")
-        size = F.octet_length("node") + 32
-        if "path" in fields:
-            size = size + F.octet_length(F.array_join("path", "")) + 8 * F.size("path")
-        if "source" in fields:
-            size = size + F.octet_length("source")
-        probe = [F.count(F.when(fresh, 1)).alias("n"), F.min(F.when(fresh, F.col("dist"))).alias("low"),
-                 F.min("dist").alias("lowest"), F.count(F.lit(1)).alias("rows"), F.sum(F.when(fresh, size)).alias("bytes")]
-        if "path" in fields:
-            repeats = fresh & (F.size(F.array_distinct("path")) < F.size("path"))
-            probe.append(F.max(F.when(repeats, 1)).alias("rep"))
-        obs = Observation(f"{label}-round-{k}")
-        df.observe(obs, *probe).write.mode("errorifexists").parquet(f"{root}/r{k}")
-        return spark.read.parquet(f"{root}/r{k}"), obs.get
-
-    # Seeds marked inactive already hold settled values: they are state, not frontier.
+    reached = _Reached(spark, scratch_path(spark, label), keys, kept)
+
+    size = F.octet_length("node") + 32
+    if "path" in fields:
+        size = size + F.octet_length(F.array_join("path", "")) + 8 * F.size("path")
+    if "source" in fields:
+        size = size + F.octet_length("source")
+    fresh = F.col("_fresh")
+    stats = [F.count(F.lit(1)).alias("n"), F.count(F.when(fresh, 1)).alias("fresh"), F.min("dist").alias("low"),
+             F.sum(F.when(fresh, size)).alias("bytes")]
+    if "path" in fields:
+        stats.append(F.max(F.when(F.size(F.array_distinct("path")) < F.size("path"), 1)).alias("repeats"))
+
+    # Seeds marked inactive already hold settled values: they are looked up, but offer nothing.
     first = F.col("_active") if "_active" in seeds.columns else F.lit(True)
     parent = [F.lit(None).cast("string").alias("parent")] if check_cycles else []
-    state, seed_stats = write_round(seeds.select("node", *fields, *parent, first.alias("_fresh")), 0)
-    frontier_rows, frontier_bytes = seed_stats["n"], seed_stats["bytes"] or 0
-    if bound is not None:
-        bound += min(int(seed_stats["lowest"] or 0), 0)
-    rounds = 0
-    cycle = False
-    written = [f"{root}/r0"]
-    while frontier_rows > 0 and (max_rounds is None or rounds < max_rounds):
-        rounds += 1
-        frontier = state.where(F.col("_fresh")).select(F.col("node").alias("src"), *fields)
+    last = reached.append(seeds.select(*keys, *fields, *parent, first.alias("_fresh")), stats, label)
+    bound = store.negative_sum + min(int(last["low"] or 0), 0)
+    rounds, cycle = 0, False
+    while last["fresh"] and (max_rounds is None or rounds < max_rounds):
+        frontier = reached.log(rounds).where("_fresh").select(
+            *[F.col(k).alias("src" if k == "node" else k) for k in keys], *fields)
         came_from = [F.col("src").alias("parent")] if check_cycles else []
-        cand = store.join(frontier, frontier_bytes).select(F.col("dst").alias("node"), *mode.extend(), *came_from)
-        if len(kept) == 1:
-            best = cand.groupBy("node").agg(F.min(fields[0]).alias("_c"))
-            new_value, beats = {fields[0]: F.col("_c")}, F.col("_c") < F.col("_old_dist")
-        else:
-            best = cand.groupBy("node").agg(F.min(F.struct(*kept)).alias("_c"))
-            new_value, beats = {f: F.col("_c")[f] for f in kept}, mode.beats(F.col("_c"))
-        old = state.select("node", *[F.col(f).alias("_old_" + f) for f in kept])
-        merged = old.join(best, "node", "full_outer")
-        better = F.col("_c").isNotNull() & (F.col("_old_dist").isNull() | beats)
-        nxt = merged.select(
-            "node",
-            *[F.when(better, new_value[f]).otherwise(F.col("_old_" + f)).alias(f) for f in kept],
-            better.alias("_fresh"),
-        )
-        state, stats = write_round(nxt, rounds)
-        written.append(f"{root}/r{rounds}")
-        if len(written) > 2:
-            remove_own_path(spark, written.pop(0))
-        frontier_rows, frontier_bytes = stats["n"], stats["bytes"] or 0
-        if check_cycles and frontier_rows > 0:
-            repeated = repeat_check and "path" in fields and stats.get("rep") == 1
-            if (stats["low"] is not None and stats["low"] < bound) or repeated:
-                cycle = True
-                break
-            if rounds >= _FIRST_CYCLE_SEARCH and rounds & (rounds - 1) == 0 and _has_parent_cycle(state, stats["rows"]):
+        offers = store.join(frontier, last["bytes"]).select(
+            *[F.col("dst").alias(k) if k == "node" else F.col(k) for k in keys], *mode.extend(), *came_from)
+        offers = reached.with_known(reached.least(offers))
+        better = F.col("_old_dist").isNull() | mode.beats()
+        last = reached.append(offers.where(better).select(*keys, *kept, F.lit(True).alias("_fresh")), stats, label)
+        rounds += 1
+        if check_cycles and last["fresh"]:
+            search = rounds >= _FIRST_CYCLE_SEARCH and rounds & (rounds - 1) == 0
+            if (last["low"] < bound or repeat_check and last.get("repeats")
+                    or search and _has_parent_cycle(reached.current(), keys)):
                 cycle = True
                 break
     store.release()
-    return state, cycle
+    reached.release()
+    return reached.current().select(*keys, *fields), cycle
 
 
 def _require_no_cycle(cycle: bool, what: str) -> None:
