@@ -25,10 +25,12 @@ from cograph.operators import components as C
 from cograph.operators import graph as G
 from cograph.operators import paths as P
 from cograph.operators import quality as Q
+from cograph.operators import rank
 from cograph.operators import ratings as R
 from cograph.operators import recommend as M
 from cograph.operators import similarity as S
 from cograph.operators import sketches as K
+from cograph.operators.landmarks import bracket_trips
 from cograph.plans import digest, graph_text
 from cograph.session import save_table, scratch_path
 from cograph.sources.lines import (
@@ -281,6 +283,23 @@ def graph_state_extend(spark, tables_dir):
                                          scratch_path(spark, "state-extend"))
 
 
+def shortest_path_repair(spark, tables_dir):
+    """Saved state text without the closed edges: lost routes are found again, the others stay."""
+    return graph_text.repair_saved_state(line_table(spark, tables_dir, "round_lines"), _t(spark, tables_dir, "closures"),
+                                         scratch_path(spark, "repair"))
+
+
+def trip_distances(spark, tables_dir):
+    """Bounds for the distance of every requested trip, from distances to and from ten hubs."""
+    table = graph_text.landmark_table(line_table(spark, tables_dir, "road_lines"), HUBS, scratch_path(spark, "landmarks"))
+    return bracket_trips(_t(spark, tables_dir, "trips"), table, HUBS)
+
+
+def cheapest_network(spark, tables_dir):
+    """The cheapest roads that keep every connected place connected."""
+    return graph_text.cheapest_network(line_table(spark, tables_dir, "road_lines"), scratch_path(spark, "network"))
+
+
 def edge_tokens(spark, tables_dir):
     return G.edge_tokens(line_table(spark, tables_dir, "edge_lines"))
 
@@ -398,6 +417,11 @@ def strong_components(spark, tables_dir):
     return C.strong_components(_t(spark, tables_dir, "edges"))
 
 
+def vertex_rank(spark, tables_dir):
+    """How often a random traveller passes through each vertex."""
+    return rank.vertex_rank(_t(spark, tables_dir, "edges"))
+
+
 def distance_histogram(spark, tables_dir, start=START):
     return P.distance_histogram(_t(spark, tables_dir, "edges"), start)
 

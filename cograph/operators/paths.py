@@ -390,6 +390,24 @@ def shortest_paths(edges: DataFrame, start: str = START) -> DataFrame:
         "node", "dist", "hops", F.coalesce("path", F.array().cast("array<string>")).alias("path"))
 
 
+def distances_from_each(edges: DataFrame, starts: list[str]) -> DataFrame:
+    """(start, node, dist) of every vertex that each start reaches; all starts share the same rounds."""
+    seeds = _seed(edges, starts, start=F.col("node"), dist=F.lit(0).cast("bigint"))
+    state, cycle = _relax(edges.sparkSession, least_weight_edges(edges), seeds, _DistMode(), keys=["start", "node"], label="each-distance")
+    _require_no_cycle(cycle, "a start")
+    return state
+
+
+def paths_from_each(edges: DataFrame, starts: list[str]) -> DataFrame:
+    """(start, node, dist, hops, path): ``shortest_paths`` from each start; all starts share the same rounds."""
+    seeds = _seed(edges, starts, start=F.col("node"), dist=F.lit(0).cast("bigint"), hops=F.lit(0), path=F.array("node"))
+    state, cycle = _relax(edges.sparkSession, least_weight_edges(edges), seeds, _PathMode(), keys=["start", "node"], label="each-path")
+    _require_no_cycle(cycle, "a start")
+    asked = vertices(edges).select(F.explode(F.array(*[F.lit(s) for s in starts])).alias("start"), "node")
+    return asked.join(state, ["start", "node"], "left").select(
+        "start", "node", "dist", "hops", F.coalesce("path", F.array().cast("array<string>")).alias("path"))
+
+
 def relax_step(edges: DataFrame, start: str = START) -> DataFrame:
     """One relaxation round from the initial state (only the start has a distance)."""
     return hop_limited_distances(edges, start, k=1)
