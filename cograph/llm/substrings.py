@@ -30,7 +30,7 @@ from cograph.session import save_table, scratch_path
 from cograph.sources.tables import read_table
 
 LENGTH = 50              # bytes in a row that count as repeated
-SLICE_BYTES = 4 << 20    # text cut into pieces at once
+SLICE_BYTES = 2 << 20    # text cut into pieces at once
 SHARD_BYTES = 4 << 20    # text per shard; its pieces take about three times as much
 _SAMPLE = 64             # one document in so many tells which keys stand in more text than a shard should hold
 _HALF = (LENGTH + 8) // 2
