@@ -25,7 +25,7 @@ from cograph.operators import components as C
 from cograph.operators import graph as G
 from cograph.operators import paths as P
 from cograph.operators import quality as Q
-from cograph.operators import rank
+from cograph.operators import charts, communities, neighbours, rank, rules
 from cograph.operators import ratings as R
 from cograph.operators import recommend as M
 from cograph.operators import similarity as S
@@ -247,6 +247,26 @@ def movie_recommendations(spark, tables_dir):
     return M.movie_recommendations(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
 
 
+def movie_rules(spark, tables_dir):
+    """Which movie people also like who like a given set of movies."""
+    return rules.movie_rules(_t(spark, tables_dir, "ratings"))
+
+
+def similar_users(spark, tables_dir):
+    """All pairs of users who rated many of the same movies."""
+    return neighbours.similar_users(_t(spark, tables_dir, "ratings"))
+
+
+def genre_charts(spark, tables_dir):
+    """The ten best-rated movies of every genre."""
+    return charts.genre_charts(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+
+
+def movie_communities(spark, tables_dir):
+    """Groups of movies that the same people like."""
+    return communities.movie_communities(_t(spark, tables_dir, "ratings"))
+
+
 def approx_movie_raters(spark, tables_dir):
     return K.approx_movie_raters(_t(spark, tables_dir, "ratings"))
 
