@@ -62,14 +62,15 @@ def test_merged_histories_keep_ids_with_separators(spark, scratch):
     assert written(f"{scratch}/m/histories") == ["u,0\t[m1,2]", "u1\t[m1,3, m2,5]"]
 
 
-def test_increment_completes_the_saved_pairs(spark, scratch):
+@pytest.mark.parametrize("pairs_per_task", [2, 100])
+def test_increment_completes_the_saved_pairs(spark, scratch, pairs_per_task):
     saved = ["u1\t[m1,3, m2,5, m2,5]", "u2\t[m3,1, m4,2]", "u3\t[m1,1]"]
     new = ["u1::m0::1", "u1::m2::4", "u1::m3::2", "u3::m2::1", "u3::m1::9", "u4::m1::1"]
     entries = lambda df: sorted((r["movie_a"], r["movie_b"], *x) for r in df.collect() for x in r["raters"])
     merged = digest.merge_histories(lines_of(spark, saved), lines_of(spark, new), f"{scratch}/m")
     pairs = lambda hist: corating_lists_from_pairs(pairs_from_rows(hist.select("user_id", F.inline("history"))))
     before = pairs(parse_history_lines(lines_of(spark, saved)))
-    added = digest.corating_increment(lines_of(spark, saved), lines_of(spark, new), f"{scratch}/i")
+    added = digest.corating_increment(lines_of(spark, saved), lines_of(spark, new), f"{scratch}/i", pairs_per_task)
     assert sorted(entries(before) + entries(added)) == entries(pairs(merged))
     assert written(f"{scratch}/i/coratings")[0] == "(m0,m1)\t[(u1,1,3)]"
 
