@@ -15,48 +15,27 @@ their own and drop out before each sweep.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cograph.functions.order import with_ordinal
-from cograph.operators.paths import EdgeStore
-from cograph.session import remove_own_path, save_table, scratch_path
+from cograph.operators.paths import least_label
+from cograph.session import save_table, scratch_path
 from cograph.sources.tables import counted_edges
 
-_LABEL_BYTES = 40  # a vertex with its two labels
 
-
-def _labels(links: DataFrame, label: str) -> DataFrame:
+def _labels(links: DataFrame) -> DataFrame:
     """(node, low, high): the least node that reaches each node of (src, dst), and the least it reaches.
 
-    Only nodes whose labels changed pass them on; each round's labels are
-    written to the shared work folder.
+    Both come from one search, in which every node stands twice: as ``2 * node``
+    along the edges, and as ``2 * node + 1`` against them.
     """
-    spark, root = links.sparkSession, scratch_path(links.sparkSession, label)
-    both = links.withColumn("along", F.lit(True)).unionByName(
-        links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("along")))
-    store = EdgeStore(both)
-    labels = store.base.select(F.col("src").alias("node")).distinct().select(
-        "node", F.col("node").alias("low"), F.col("node").alias("high"), F.lit(True).alias("fresh"))
-    done = 0
-    while True:
-        seen = Observation(f"{label}-{done}")
-        labels.observe(seen, F.count(F.when(F.col("fresh"), 1)).alias("n")).write.parquet(f"{root}/{done}")
-        labels = spark.read.parquet(f"{root}/{done}")
-        if done > 0:
-            remove_own_path(spark, f"{root}/{done - 1}")
-        if not seen.get["n"]:
-            store.release()
-            return labels.drop("fresh")
-        changed = labels.where("fresh").select(F.col("node").alias("src"), "low", "high")
-        offers = (store.join(changed, seen.get["n"] * _LABEL_BYTES).groupBy(F.col("dst").alias("node"))
-                  .agg(F.min(F.when(F.col("along"), F.col("low"))).alias("_low"),
-                       F.min(F.when(~F.col("along"), F.col("high"))).alias("_high")))
-        lower = (F.col("_low") < F.col("low")) | (F.col("_high") < F.col("high"))
-        labels = labels.join(offers, "node", "left").select(
-            "node", F.least("low", "_low").alias("low"), F.least("high", "_high").alias("high"),
-            F.coalesce(lower, F.lit(False)).alias("fresh"))
-        done += 1
+    twice = lambda src, dst, side: F.struct((2 * F.col(src) + side).alias("src"), (2 * F.col(dst) + side).alias("dst"))
+    both = links.select(F.inline(F.array(twice("src", "dst", 0), twice("dst", "src", 1))))
+    own = both.select(F.col("src").alias("node")).union(both.select("dst")).distinct()
+    found = least_label(both, own.select("node", F.shiftright("node", 1).alias("label")), "component-labels")
+    side = lambda i: F.min(F.when(F.col("node") % 2 == i, F.col("label")))
+    return found.groupBy(F.shiftright("node", 1).alias("no")).agg(side(0).alias("low"), side(1).alias("high")).withColumnRenamed("no", "node")
 
 
 def _between(links: DataFrame, ends: DataFrame, *same: str) -> DataFrame:
@@ -92,7 +71,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         links = save_table(_between(links, passed), scratch_path(spark, "component-links"))
         if not links.head(1):
             break
-        labels = _labels(links, "component-labels")
+        labels = save_table(_labels(links), scratch_path(spark, "component-labels"))
         settled = labels.where("low = high").select(F.col("node").alias("no"), F.col("low").alias("root"))
         found = settled if found is None else found.unionByName(settled)
         links = _between(links, labels.where("low != high"), "low", "high")

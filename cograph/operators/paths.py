@@ -326,6 +326,18 @@ def _require_no_cycle(cycle: bool, what: str) -> None:
         raise NegativeCycleError(f"a negative cycle is reachable from {what}; distances are undefined")
 
 
+def least_label(links: DataFrame, labels: DataFrame, label: str = "labels") -> DataFrame:
+    """(node, label): the least label of all vertices that reach each vertex of ``links`` (src, dst), its own included.
+
+    ``labels`` is ``(node, label)`` with a BIGINT label for every vertex.  A
+    label is a distance over edges without weight, so a round passes on and
+    writes only those that fell.
+    """
+    state, _ = _relax(links.sparkSession, links.withColumn("w", F.lit(0).cast("bigint")), labels.withColumnRenamed("label", "dist"),
+                      _DistMode(), label=label)
+    return state.select("node", F.col("dist").alias("label"))
+
+
 def relax_from(edges: DataFrame, seeds: DataFrame, *, repeat_check: bool = True,
                label: str = "relax") -> DataFrame:
     """Shortest (dist, hops, path) from seed states ``(node, dist, hops, path)``.
