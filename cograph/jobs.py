@@ -25,7 +25,7 @@ from cograph.operators import components as C
 from cograph.operators import graph as G
 from cograph.operators import paths as P
 from cograph.operators import quality as Q
-from cograph.operators import charts, communities, neighbours, rank, rules
+from cograph.operators import charts, communities, density, neighbours, rank, rules
 from cograph.operators import ratings as R
 from cograph.operators import recommend as M
 from cograph.operators import similarity as S
@@ -442,6 +442,16 @@ def vertex_rank(spark, tables_dir):
     return rank.vertex_rank(_t(spark, tables_dir, "edges"))
 
 
+def vertex_triangles(spark, tables_dir):
+    """How many pairs of each vertex's neighbours are linked themselves, so that it can be bypassed."""
+    return density.vertex_triangles(_t(spark, tables_dir, "edges"))
+
+
+def vertex_cores(spark, tables_dir):
+    """How deep each vertex lies in the densely linked part of the graph."""
+    return density.vertex_cores(_t(spark, tables_dir, "edges"))
+
+
 def distance_histogram(spark, tables_dir, start=START):
     return P.distance_histogram(_t(spark, tables_dir, "edges"), start)
 
