@@ -149,9 +149,23 @@ def slow_fingerprint(text: str | None) -> int:
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def least_linked(marks: list[int]) -> list[int]:
+    """The first mark that each one reaches over links of 4 or fewer differing bits, by comparing all pairs."""
+    root = list(range(len(marks)))
+    find = lambda i: i if root[i] == i else find(root[i])
+    for i, a in enumerate(marks):
+        for j in range(i):
+            if (a ^ marks[j]).bit_count() <= 4:
+                x, y = sorted((find(i), find(j)))
+                root[y] = x
+    return [find(i) for i in range(len(marks))]
+
+
 def test_simhash_groups_match_brute_force(docs):
-    marks = {i: slow_fingerprint(t) for i, (t,) in by_id(docs, "text").items()}
-    assert {i: int(m, 16) for i, (m,) in by_id(simhash.near_duplicates(docs), "fingerprint").items()} == marks
+    marks = {i: slow_fingerprint(t) for i, (t,) in sorted(by_id(docs, "text").items())}
+    ids = list(marks)
+    want = {i: (f"{marks[i]:016x}", ids[first]) for i, first in zip(ids, least_linked(list(marks.values())))}
+    assert by_id(simhash.near_duplicates(docs), "fingerprint", "component_id") == want
 
 
 @pytest.mark.parametrize("tile", [2048, 7])
@@ -162,16 +176,9 @@ def test_links_join_all_fingerprints_in_reach(spark, monkeypatch, tile):
     for _ in range(300):
         marks.append(rng.choice(marks) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 6))))
     marks = sorted(set(marks))
-    root = list(range(len(marks)))
-    find = lambda i: i if root[i] == i else find(root[i])
-    for i, a in enumerate(marks):
-        for j in range(i):
-            if (a ^ marks[j]).bit_count() <= 4:
-                x, y = sorted((find(i), find(j)))
-                root[y] = x
     rows = spark.createDataFrame([(m - (1 << 64) if m >> 63 else m, i) for i, m in enumerate(marks)], "mark long, node long")
     got = {r["node"]: r["root"] for r in simhash.connected_components(simhash.near_links(rows)).collect()}
-    assert [got.get(i, i) for i in range(len(marks))] == [find(i) for i in range(len(marks))]
+    assert [got.get(i, i) for i in range(len(marks))] == least_linked(marks)
 
 
 def test_languages_are_told_apart_and_gaps_are_undetermined(spark):
@@ -270,6 +277,29 @@ def test_quality_is_learned_from_statistics(spark):
     assert min(s for (s,) in by_id(quality.score_quality(stats, one), "score").values()) > 0.9
 
 
+def slow_phrases(data: bytes) -> list[bytes]:
+    """Dictionary phrases byte by byte: each ends where it is new for the first time."""
+    phrases, phrase = [], b""
+    for byte in data:
+        phrase += bytes([byte])
+        if phrase not in phrases:
+            phrases.append(phrase)
+            phrase = b""
+    return phrases
+
+
+def test_phrases_and_their_signature_match_a_plain_version(docs):
+    for text, in by_id(docs, "text").values():
+        phrases = slow_phrases((text or "").encode())
+        assert fingerprints.parse((text or "").encode(), set())[0] == phrases
+        least = {}
+        for h in map(xxhash.xxh64_intdigest, phrases):
+            least[h % fingerprints.BINS] = min(h, least.get(h % fingerprints.BINS, h))
+        mark = bytes.fromhex(fingerprints.fingerprint(text or ""))
+        assert len(mark) == (fingerprints.BINS if phrases else 0)
+        assert all(mark[b] == h >> 32 & 255 for b, h in least.items())
+
+
 def test_fingerprints_of_edited_texts(docs):
     texts = {i: t or "" for i, (t,) in by_id(docs, "text").items()}
     ids = sorted(texts)
