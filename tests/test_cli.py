@@ -10,7 +10,7 @@ from tests.conftest import bag
 
 def test_lists_every_job():
     names = job_names()
-    assert "corating_lists" in names and "shortest_paths" in names and len(names) == 74
+    assert "corating_lists" in names and "shortest_paths" in names and len(names) == 84
 
 
 def test_runs_a_job_into_parquet(spark, small, scratch):
