@@ -37,7 +37,7 @@ def test_lists_are_complete_however_histories_are_cut(rows, monkeypatch, block):
 
 
 def test_no_row_per_pair_and_user_is_shuffled(rows):
-    for result in (R.corating_lists(rows[1]), R.corating_support(rows[1]), S.item_cosine_similarity(rows[1])):
+    for result in (R.corating_lists(rows[1]), R.corating_support(rows[1]), S.item_cosine_similarity(rows[1]), S.item_pearson_similarity(rows[1])):
         plan = result._jdf.queryExecution().executedPlan().toString()
         shuffles = [x for x in plan.splitlines() if "hashpartitioning" in x]
         assert shuffles and not any("movie_a" in x or "movie_b" in x for x in shuffles)
