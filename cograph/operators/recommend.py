@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cograph.operators.ratings import user_self_pairs
+from cograph.operators.meetings import common_users
 from cograph.session import save_table, scratch_path
 
 LIKED = (4, 5)  # ratings that mean a user likes a movie
@@ -23,9 +23,7 @@ def liked_neighbours(liked: DataFrame, likers: DataFrame, k: int, min_common: in
     users per movie, ``n``.  Similarity is users liking both over users liking
     at least one; equal shares are equal doubles, so ties are exact.
     """
-    pairs = user_self_pairs(liked, ["movie_id"], lambda a, b: a["movie_id"] < b["movie_id"])
-    common = (pairs.groupBy("a_movie_id", "b_movie_id").agg(F.count(F.lit(1)).alias("both"))
-              .where(F.col("both") >= min_common)
+    common = (common_users(liked, min_common).toDF("a_movie_id", "b_movie_id", "both")
               .join(likers.select(F.col("movie_id").alias("a_movie_id"), F.col("n").alias("na")), "a_movie_id")
               .join(likers.select(F.col("movie_id").alias("b_movie_id"), F.col("n").alias("nb")), "b_movie_id"))
     share = F.col("both") / (F.col("na") + F.col("nb") - F.col("both"))
