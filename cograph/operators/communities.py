@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cograph.operators.ratings import user_self_pairs
+from cograph.operators.meetings import common_users
 from cograph.operators.recommend import LIKED
 from cograph.session import save_table, scratch_path
 
@@ -91,9 +91,7 @@ def movie_communities(ratings: DataFrame, min_common: int = MIN_COMMON) -> DataF
     spark = ratings.sparkSession
     liked = save_table(ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isin(*LIKED)).select("user_id", "movie_id").distinct(),
                        scratch_path(spark, "liked"))
-    pairs = user_self_pairs(liked, ["movie_id"], lambda a, b: a["movie_id"] < b["movie_id"])
-    links = (pairs.groupBy(F.col("a_movie_id").alias("a"), F.col("b_movie_id").alias("b")).agg(F.count(F.lit(1)).alias("weight"))
-             .where(F.col("weight") >= min_common))
+    links = common_users(liked, min_common).toDF("a", "b", "weight")
     found = communities(links).withColumnRenamed("node", "movie_id")
     out = save_table(liked.select("movie_id").distinct().join(found, "movie_id", "left")
                      .withColumn("community", F.coalesce("community", "movie_id")), scratch_path(spark, "movie-communities"))
