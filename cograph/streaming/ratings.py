@@ -19,19 +19,22 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cograph.operators.ratings import user_self_pairs
+from cograph.operators.meetings import Pairs, per_pair
 from cograph.sources.tables import counted_ratings
 from cograph.streaming.batches import BATCH, fold_changes, read_batches, read_changes, run_to_end, write_batch
 
 # Rows arriving more than this many seconds after they were rated are late.
 LATE_AFTER_SECONDS = 2 * 24 * 3600
 _HISTORIES = "user_id string, history array<struct<movie_id:string,rating:int>>, n_ratings bigint"
+_LOWER = (1 << 32) - 1
 _DELTAS = "movie_a string, movie_b string, d_entries bigint, d_users bigint"
 
 
@@ -75,7 +78,17 @@ def _count_movies(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState)
     after = Counter(before) + new
     state.update((list(after), list(after.values())))
     yield pd.DataFrame({"user_id": key[0], "movie_id": list(after), "c0": [before.get(m, 0) for m in after],
-                        "c1": list(after.values()), "fresh": [m in new for m in after]})
+                        "c1": list(after.values())})
+
+
+def _entry_gain(pairs: Pairs) -> np.ndarray:
+    before, after = (pairs.a_value >> 32) * (pairs.b_value >> 32), (pairs.a_value & _LOWER) * (pairs.b_value & _LOWER)
+    return pairs.total(after - before)
+
+
+def _gains(pairs: Pairs) -> dict[str, pa.Array]:
+    new = (pairs.a_value >> 32 == 0) | (pairs.b_value >> 32 == 0)
+    return {"d_entries": pa.array(_entry_gain(pairs)), "d_users": pa.array(pairs.total(new.astype(np.int64)))}
 
 
 def maintain_corating_support(ratings: DataFrame, out_dir: str, trigger: dict | None = None):
@@ -83,23 +96,17 @@ def maintain_corating_support(ratings: DataFrame, out_dir: str, trigger: dict |
 
     For a user whose count of movie m goes from ``c_m`` to ``c'_m``, pair
     (a, b) gains ``c'_a c'_b - c_a c_b`` entries, and one distinct user when
-    one of ``c_a``, ``c_b`` was 0.  Only pairs touching a movie the batch
-    changed are formed.
+    one of ``c_a``, ``c_b`` was 0.  Only pairs that gain entries are written.
     """
     deltas = f"{out_dir}/deltas"
     counts = (counted_ratings(ratings).select("user_id", "movie_id").groupBy("user_id").applyInPandasWithState(
-        _count_movies, "user_id string, movie_id string, c0 long, c1 long, fresh boolean",
+        _count_movies, "user_id string, movie_id string, c0 long, c1 long",
         "movies array<string>, counts array<long>", "update", GroupStateTimeout.NoTimeout))
 
     def handle(touched: DataFrame, batch_id: int) -> None:
-        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-        pairs = user_self_pairs(touched, ["movie_id", "c0", "c1", "fresh"],
-                                lambda a, b: (a["movie_id"] < b["movie_id"]) & (a["fresh"] | b["fresh"]))
-        delta = (pairs.groupBy(F.col("a_movie_id").alias("movie_a"), F.col("b_movie_id").alias("movie_b"))
-                 .agg(F.sum(F.col("a_c1") * F.col("b_c1") - F.col("a_c0") * F.col("b_c0")).alias("d_entries"),
-                      F.count_if((F.col("a_c0") == 0) | (F.col("b_c0") == 0)).alias("d_users")))
-        write_batch(delta, deltas, batch_id)
-        touched.unpersist()
+        # Both counts travel as one number, the earlier one in its upper half.
+        counted = touched.select("user_id", "movie_id", (F.shiftleft("c0", 32) + F.col("c1")).alias("value"))
+        write_batch(per_pair(counted, _gains, "d_entries bigint, d_users bigint", keep=lambda pairs: _entry_gain(pairs) > 0), deltas, batch_id)
         fold_changes(touched.sparkSession, deltas, batch_id, _DELTAS, _summed)
 
     return _start(counts, handle, f"{out_dir}/_checkpoint", trigger, "update")
