@@ -221,3 +221,14 @@ def test_large_frontier_layout_with_hubs(spark, monkeypatch):
     assert got == {v: best.get(v, (None, None, ())) for v in verts}
     _, hop_best = brute_paths([(s, d, 1) for s, d, _ in rows], ["N0"])
     assert {r.node: r.hops for r in P.hop_distances(edges, "N0").collect()} == {v: b[1] for v, b in hop_best.items()}
+
+
+def test_routes_are_compared_on_shortest_paths_only(spark, monkeypatch):
+    searched = []
+    relax = P._relax
+    monkeypatch.setattr(P, "_relax", lambda s, wedges, seeds, mode, **kw: searched.append((mode.fields, wedges.count())) or relax(
+        s, wedges, seeds, mode, **kw))
+    rows = [("N0", "a", 1), ("a", "b", 1), ("b", "c", 1), ("N0", "b", 2), ("N0", "c", 9), ("a", "c", 5)]
+    found = P.shortest_paths(spark.createDataFrame(rows, EDGE_SCHEMA)).collect()
+    assert {r["node"]: r["path"] for r in found}["c"] == ["N0", "b", "c"]
+    assert searched == [(["dist"], 6), (["dist", "hops", "path"], 4)]
