@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from cograph import jobs
 from cograph.operators import paths as P
 from cograph.operators import ratings as R
 from cograph.sources import lines as L
@@ -171,3 +172,12 @@ def test_raw_text_files_stream(spark, scratch):
     assert got == [("a.dat", 35, "U1", "M1", 5), ("a.dat", 50, "U2", "M2", 3), ("b.dat", 0, "U4", "M4", 2)]
     reasons = sorted((r.offset, r.reason) for r in ingest.quarantine_table(spark, f"{scratch}/out").collect())
     assert len(reasons) == 4
+
+
+def test_a_table_of_many_files_is_taken_in_a_few_batches(spark, small, scratch):
+    import os
+    os.makedirs(f"{scratch}/ratings.parquet")
+    _land(f"{small}/ratings.parquet", f"{scratch}/ratings.parquet", 12, 0, 12)
+    SR.maintain_daily_counts(jobs._stream(spark, scratch, "ratings"), f"{scratch}/out")
+    assert 2 <= len(batches.batch_ids(spark, f"{scratch}/out/counts")) <= jobs.BATCHES + 1
+    assert_same(SR.current_daily_counts(spark, f"{scratch}/out"), SR.DAILY_RATING_COUNTS_SQL, small)
