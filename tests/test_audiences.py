@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from cograph import jobs
+from cograph.operators import neighbours
 from cograph.operators.charts import GENRE_CHARTS_SQL
 from cograph.operators.communities import communities, movie_communities
 from cograph.operators.neighbours import SIMILAR_USERS_SQL, similar_users
@@ -30,6 +31,17 @@ def test_similar_users_at_the_bound(spark):
     assert bag(similar_users(ratings).collect()) == [("a", "b", 3, 0.3), ("a", "d", 3, 0.75)]
 
 
+def test_users_who_only_meet_are_left_out_before_the_shuffle(spark, monkeypatch):
+    # 60 users share one movie and nothing else, but for two pairs; they meet in groups of 8.
+    monkeypatch.setattr(neighbours, "GROUP", 8)
+    compared, met = [], neighbours._met
+    monkeypatch.setattr(neighbours, "_met", lambda *a: compared.append(met(*a)) or compared[-1])
+    sets = {f"u{u:02}": ["shared", *[f"{u - u % 30 if u % 30 == 1 else u}-{i}" for i in range(5)]] for u in range(60)}
+    ratings = spark.createDataFrame([(u, m, 3) for u, ms in sets.items() for m in ms], "user_id string, movie_id string, rating int")
+    assert bag(similar_users(ratings).collect()) == [("u00", "u01", 6, 1.0), ("u30", "u31", 6, 1.0)]
+    assert compared[0].distinct().count() < 10  # of 1770 pairs
+
+
 @pytest.mark.parametrize("percent", [30, 50])
 def test_rules_equal_counting_all_sets(spark, percent):
     likes = {u: {m for i, m in enumerate("MaÜbc") if (u * 7 + i * u // 3) % (i + 2) < 2} for u in range(20)}
