@@ -123,20 +123,16 @@ def min_weight_edges(edges: DataFrame) -> DataFrame:
 
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
-    """Per vertex: out and in rows, distinct out and in neighbours."""
-    sides = F.array(
-        F.struct(F.col("src").alias("node"), F.lit(True).alias("out"), F.col("dst").alias("nbr")),
-        F.struct(F.col("dst").alias("node"), F.lit(False).alias("out"), F.col("src").alias("nbr")),
-    )
-    per_nbr = (counted_edges(edges).select(F.explode(sides).alias("s"))
-               .groupBy("s.node", "s.out", "s.nbr").agg(F.count(F.lit(1)).alias("n")))
-    out = F.col("out")
-    return per_nbr.groupBy("node").agg(
-        F.coalesce(F.sum(F.when(out, F.col("n"))), F.lit(0)).cast("bigint").alias("out_rows"),
-        F.coalesce(F.sum(F.when(~out, F.col("n"))), F.lit(0)).cast("bigint").alias("in_rows"),
-        F.count(F.when(out, F.lit(1))).cast("bigint").alias("out_distinct"),
-        F.count(F.when(~out, F.lit(1))).cast("bigint").alias("in_distinct"),
-    )
+    """Per vertex: out and in rows, distinct out and in neighbours.
+
+    Rows are counted per pair of ends first, once for both of them.
+    """
+    pairs = counted_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    none, one, n = F.lit(0).cast("bigint"), F.lit(1).cast("bigint"), F.col("n")
+    names = ["out_rows", "in_rows", "out_distinct", "in_distinct"]
+    side = lambda end, *values: F.struct(F.col(end).alias("node"), *[v.alias(c) for c, v in zip(names, values)])
+    sides = F.array(side("src", n, none, one, none), side("dst", none, n, none, one))
+    return pairs.select(F.inline(sides)).groupBy("node").agg(*[F.sum(c).alias(c) for c in names])
 
 
 def sink_vertices(edges: DataFrame) -> DataFrame:

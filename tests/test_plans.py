@@ -42,3 +42,8 @@ def test_no_all_pairs_joins(spark, small, build):
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_degrees_count_each_pair_of_ends_once(spark, small):
+    plan = _plan(G.vertex_degrees(read_table(spark, small, "edges")))
+    assert plan.index("Generate") < plan.rindex("hashpartitioning")  # rows are doubled only after the first shuffle
